@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import histories, reports
+from lessonbook.plans import histories, reports, requests
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -33,4 +33,14 @@ JOBS = {
     "weekly_timetable": histories.weekly_timetable,
     "user_directory": histories.user_directory,
     "patient_credentials": histories.patient_credentials,
+    "validate_patient_requests": requests.validate_patient_requests,
+    "validate_attendance_requests": requests.validate_attendance_requests,
+    "validate_evolution_requests": requests.validate_evolution_requests,
+    "validate_user_requests": requests.validate_user_requests,
+    "ingest_patient_requests": requests.ingest_patient_requests,
+    "lookup_requested_patients": requests.lookup_requested_patients,
+    "access_decisions": requests.access_decisions,
+    "attendance_conflicts": requests.attendance_conflicts,
+    "email_conflicts": requests.email_conflicts,
+    "constraint_violations": requests.constraint_violations,
 }
