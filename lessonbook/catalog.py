@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import histories, reports, requests
+from lessonbook.plans import checkins, histories, reports, requests
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -43,4 +43,10 @@ JOBS = {
     "attendance_conflicts": requests.attendance_conflicts,
     "email_conflicts": requests.email_conflicts,
     "constraint_violations": requests.constraint_violations,
+    "match_challenges": checkins.match_challenges,
+    "credential_usage": checkins.credential_usage,
+    "counter_regressions": checkins.counter_regressions,
+    "checkin_kiosk": checkins.checkin_kiosk,
+    "checkin_identified": checkins.checkin_identified,
+    "purge_expired_challenges": checkins.purge_expired_challenges,
 }
