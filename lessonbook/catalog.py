@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import checkins, histories, reports, requests
+from lessonbook.plans import changes, checkins, histories, reports, requests
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -49,4 +49,20 @@ JOBS = {
     "checkin_kiosk": checkins.checkin_kiosk,
     "checkin_identified": checkins.checkin_identified,
     "purge_expired_challenges": checkins.purge_expired_challenges,
+    "insert_patients": changes.insert_patients,
+    "update_patients": changes.update_patients,
+    "delete_patients": changes.delete_patients,
+    "insert_attendance": changes.insert_attendance,
+    "update_attendance": changes.update_attendance,
+    "delete_attendance": changes.delete_attendance,
+    "upsert_drop_ins": changes.upsert_drop_ins,
+    "resolve_makeups": changes.resolve_makeups,
+    "insert_evolutions": changes.insert_evolutions,
+    "update_evolutions": changes.update_evolutions,
+    "patch_evolutions_legacy": changes.patch_evolutions_legacy,
+    "delete_evolutions": changes.delete_evolutions,
+    "insert_users": changes.insert_users,
+    "update_users": changes.update_users,
+    "delete_users": changes.delete_users,
+    "apply_credential_changes": changes.apply_credential_changes,
 }
