@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import changes, checkins, histories, reports, requests
+from lessonbook.plans import changes, checkins, histories, reports, requests, storage
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -65,4 +65,9 @@ JOBS = {
     "update_users": changes.update_users,
     "delete_users": changes.delete_users,
     "apply_credential_changes": changes.apply_credential_changes,
+    "load_studio_tables": storage.load_studio_tables,
+    "upgrade_attendance": storage.upgrade_attendance,
+    "export_patient_documents": storage.export_patient_documents,
+    "flatten_legacy_documents": storage.flatten_legacy_documents,
+    "migrate_legacy_documents": storage.migrate_legacy_documents,
 }

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lessonbook.session import run_folder
 
@@ -47,3 +49,28 @@ def publish_many(spark: SparkSession, job: str, frames: dict[str, DataFrame],
         name: publish(spark, df, job, name, parts.get(name, ()), folder=base)
         for name, df in frames.items()
     }
+
+
+def _hashable(col: str, dtype: T.DataType) -> Column:
+    """A column in a hashable form: maps become key-sorted entry arrays, recursively."""
+    c = F.col(col)
+    if isinstance(dtype, T.MapType):
+        return F.array_sort(F.map_entries(c))
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType) and any(
+            isinstance(f.dataType, T.MapType) for f in dtype.elementType.fields):
+        return F.to_json(c)
+    return c
+
+
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """(row count, order-independent sum of row hashes): two equal multisets of rows agree."""
+    cols = [_hashable(f.name, f.dataType) for f in df.schema.fields]
+    row = df.select(F.xxhash64(*cols).cast("decimal(38,0)").alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("s")).first()
+    return int(row["n"]), int(row["s"])
+
+
+def verify_round_trip(expected: DataFrame, written: DataFrame, what: str) -> None:
+    """Raise when a table read back differs from what was written."""
+    if fingerprint(expected) != fingerprint(written.select(*expected.columns)):
+        raise RuntimeError(f"{what}: the table read back differs from the rows written")

@@ -28,12 +28,14 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=False))
     if isinstance(value, dict):
-        return json.dumps({str(k): _norm(v) for k, v in sorted(value.items())}, sort_keys=True)
+        return json.dumps(sorted([str(k), _norm(v)] for k, v in value.items()), default=str)
+    if isinstance(value, list) and value and all(isinstance(v, tuple) and len(v) == 2 for v in value):
+        return _norm(dict(value))
     if isinstance(value, (list, tuple)):
         return json.dumps([_norm(v) for v in value], default=str)
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=True))
     return value
 
 
