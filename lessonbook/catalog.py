@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import changes, checkins, histories, reports, requests, storage
+from lessonbook.plans import changes, checkins, histories, reports, requests, storage, streams
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -70,4 +70,6 @@ JOBS = {
     "export_patient_documents": storage.export_patient_documents,
     "flatten_legacy_documents": storage.flatten_legacy_documents,
     "migrate_legacy_documents": storage.migrate_legacy_documents,
+    "checkin_stream": streams.checkin_stream,
+    "daily_checkin_counts": streams.daily_checkin_counts,
 }
