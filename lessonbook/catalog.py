@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import changes, checkins, histories, reports, requests, storage, streams
+from lessonbook.plans import changes, checkins, histories, replay, reports, requests, storage, streams
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -72,4 +72,5 @@ JOBS = {
     "migrate_legacy_documents": storage.migrate_legacy_documents,
     "checkin_stream": streams.checkin_stream,
     "daily_checkin_counts": streams.daily_checkin_counts,
+    "apply_request_log": replay.apply_request_log,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, outcomes, replace_rows,
+    exists_flag, field, first_label, keep_extreme, largest_id, outcomes, replace_rows, settle_frame,
 )
 from lessonbook.operators.validation import attendance_violations
 from lessonbook.sources.requests import path_long
@@ -52,7 +52,7 @@ def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: Data
     fine = F.coalesce(~F.col("_invalid"), F.lit(True)) & F.col("date").isNotNull() & F.col("_known").isNotNull() \
         & F.col("_rows").isNull()
     candidates = checked.where(fine)
-    winners = keep_extreme(candidates, ["patient_id", "date"], highest=False)
+    winners = settle_frame(keep_extreme(candidates, ["patient_id", "date"], highest=False))
     label = first_label(
         (F.col("_invalid") | F.col("date").isNull(), "invalid"), (F.col("_known").isNull(), "not_found"),
         (F.col("_rows").isNotNull(), "conflict"), (F.col("_won").isNull(), "conflict"), default="inserted")
@@ -82,7 +82,7 @@ def update_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[DataF
     with_busy = located.join(busy, ["patient_id", "new_date"], "left").withColumn(
         "_others", F.coalesce("_rows", F.lit(0)) - F.when(F.col("old_date") == F.col("new_date"), 1).otherwise(0))
     free = with_busy.where(F.col("_others") == 0)
-    accepted = keep_extreme(free, ["patient_id", "new_date"], highest=False)
+    accepted = settle_frame(keep_extreme(free, ["patient_id", "new_date"], highest=False))
     changed = attendance.join(accepted.select("id", "new_date", "new_status", "new_notes"), "id", "inner").select(
         "id", "patient_id", F.col("new_date").alias("date"), F.col("new_status").alias("status"),
         F.col("new_notes").alias("notes"), "tipo", "valor", "reposto", "makeup_origin_id", "created_at")
@@ -149,7 +149,7 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
     winners = keep_extreme(changes, ["patient_id", "date"], highest=True)
     existing = attendance.where(F.col("tipo") == "avulso").groupBy("patient_id", "date").agg(
         F.min("id").alias("_existing_id"))
-    targeted = winners.join(existing, ["patient_id", "date"], "left")
+    targeted = settle_frame(winners.join(existing, ["patient_id", "date"], "left"))
     updated_ids = targeted.where(F.col("_existing_id").isNotNull()).select(
         F.col("_existing_id").alias("id"), "new_valor", "new_notes")
     changed = attendance.join(updated_ids, "id", "inner").select(
@@ -211,11 +211,11 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
         F.max("seq").alias("seq"))
     new_ids = creating.select("present_patient_id", "present_date",
                               (F.lit(base) + F.col("seq")).alias("_new_id"))
-    resolved = targeted.join(new_ids, ["present_patient_id", "present_date"], "left").withColumn(
-        "target_id", F.coalesce("target_id", "_new_id"))
+    resolved = settle_frame(targeted.join(new_ids, ["present_patient_id", "present_date"], "left").withColumn(
+        "target_id", F.coalesce("target_id", "_new_id")))
     links = keep_extreme(resolved, ["target_id"], highest=True).select(
         F.col("target_id").alias("id"), F.col("origin_id").alias("_link"))
-    settled = winners.select(F.col("origin_id").alias("id")).distinct().withColumn("_settled", F.lit(True))
+    settled = resolved.select(F.col("origin_id").alias("id")).distinct().withColumn("_settled", F.lit(True))
     touched = attendance.join(links, "id", "left").join(settled, "id", "left")
     changed_rows = touched.where(F.col("_link").isNotNull() | F.col("_settled").isNotNull()).select(
         "id", "patient_id", "date",
@@ -229,6 +229,6 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
         F.lit("regular").alias("tipo"), F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
         F.col("_link").alias("makeup_origin_id"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
     table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed_rows).unionByName(created.select(*ATTENDANCE_OUT))
-    labelled = checked.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
+    labelled = checked.join(resolved.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label((invalid, "invalid"), (F.col("_won").isNull(), "rejected"), default="settled")
     return table, outcomes(labelled, label)

@@ -8,26 +8,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
+from lessonbook.session import shared_root
 
 
 def field(name: str) -> Column:
     return B.field(F.col("doc"), name)
 
 
+def settle_frame(df: DataFrame) -> DataFrame:
+    """Write a small decision frame to the shared checkpoint folder and continue from the copy.
+
+    Decision frames have one row per request; joining them into several
+    outputs would otherwise repeat their whole plan in each branch.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def largest_id(table: DataFrame) -> int:
     """The largest id in a table, 0 when empty: the base for fresh ids (one aggregate row)."""
     return table.agg(F.max("id")).first()[0] or 0
 
 
 def keep_extreme(df: DataFrame, keys: Sequence[str], highest: bool = True, order: str = "seq") -> DataFrame:
-    """Rows with the highest (or lowest) ``order`` per key: an aggregate, then a semi join."""
-    agg = F.max(order) if highest else F.min(order)
-    best = df.groupBy(*keys).agg(agg.alias(order))
-    on = [df[k].eqNullSafe(best[k]) for k in keys] + [df[order] == best[order]]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    return df.join(best, cond, "left_semi")
+    """The row with the highest (or lowest) ``order`` per key.
+
+    One aggregate picks the whole winning row (``max_by``/``min_by`` of a
+    struct), so there is no join back to the input: the plan does not grow
+    with each use, and the partial aggregate keeps a hot key cheap.
+    """
+    others = [c for c in df.columns if c not in keys]
+    pick = F.max_by if highest else F.min_by
+    best = df.groupBy(*keys).agg(pick(F.struct(*others), order).alias("_best"))
+    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def outcomes(df: DataFrame, label: Column | str) -> DataFrame:

@@ -16,7 +16,7 @@ the forms that only test presence.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,14 +126,23 @@ def _of_routes(requests: DataFrame, routes: list[str]) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
 
-def patient_violations(requests: DataFrame) -> DataFrame:
-    """Rule violations of patient create and update bodies."""
-    rows = _of_routes(requests, PATIENT_ROUTES)
+def _project(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Read each named body field once into its own column; rules then refer to the columns.
+
+    Keeping one ``try_variant_get`` per field (instead of one per use) keeps
+    the plan small and each field is extracted once per row.
+    """
+    cols = {n: f"_f_{n.replace('.', '_')}" for n in names}
     doc = F.col("doc")
+    projected = rows.select("seq", "route", "is_object", *[B.field(doc, n).alias(c) for n, c in cols.items()])
+    return projected, lambda n: F.col(cols[n])
 
-    def get(name: str) -> Column:
-        return B.field(doc, name)
 
+def patient_violations(requests: DataFrame) -> DataFrame:
+    """Rule violations of patient create and update bodies."""
+    rows, get = _project(_of_routes(requests, PATIENT_ROUTES), [
+        "nome", "profissional", "profissional_id", "dias", "tipo", "valor", "porcentagem", "data_inicio",
+        "data_fim", "horarios"])
     dias = get("dias")
     items = B.string_array(dias)
     bad_items = F.filter(
@@ -182,12 +191,8 @@ def attendance_violations(requests: DataFrame) -> DataFrame:
 
     For these forms a field is missing when it is absent, null or ''.
     """
-    rows = _of_routes(requests, ATTENDANCE_ROUTES + DROP_IN_ROUTES + SETTLE_ROUTES)
-    doc = F.col("doc")
-
-    def get(name: str) -> Column:
-        return B.field(doc, name)
-
+    rows, get = _project(_of_routes(requests, ATTENDANCE_ROUTES + DROP_IN_ROUTES + SETTLE_ROUTES), [
+        "date", "status", "notes", "patient_ids", "valor", "makeupId", "presentPatientId", "presentDate"])
     route = F.col("route")
     date, status, notes = get("date"), get("status"), get("notes")
     regular = F.concat(
@@ -220,12 +225,7 @@ def _non_string_items(items: Column, prefix: str) -> Column:
 
 def evolution_violations(requests: DataFrame) -> DataFrame:
     """Rule violations of progress-note create and update bodies."""
-    rows = _of_routes(requests, EVOLUTION_ROUTES)
-    doc = F.col("doc")
-
-    def get(name: str) -> Column:
-        return B.field(doc, name)
-
+    rows, get = _project(_of_routes(requests, EVOLUTION_ROUTES), ["notes", "eva", "exercises", "date"])
     notes, eva, exercises, date = get("notes"), get("eva"), get("exercises"), get("date")
     eva_rules = F.when(B.is_null(eva), _empty()).otherwise(
         _number_rules(eva, "eva", False, integer=True, lo=0, hi=10))
@@ -254,12 +254,7 @@ def evolution_violations(requests: DataFrame) -> DataFrame:
 
 def user_violations(requests: DataFrame) -> DataFrame:
     """Rule violations of staff registration bodies and staff form bodies."""
-    rows = _of_routes(requests, REGISTER_ROUTES + STAFF_FORM_ROUTES)
-    doc = F.col("doc")
-
-    def get(name: str) -> Column:
-        return B.field(doc, name)
-
+    rows, get = _project(_of_routes(requests, REGISTER_ROUTES + STAFF_FORM_ROUTES), ["nome", "email", "role"])
     nome, email, role = get("nome"), get("email"), get("role")
     register = F.concat(
         _string_rules(nome, "nome", True, 3, 255),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lessonbook.operators import checkin
 from lessonbook.plans import defaults as d
-from lessonbook.sources.sinks import publish, publish_many
+from lessonbook.session import run_folder
+from lessonbook.sources.sinks import publish
 from lessonbook.sources.tables import StudioTables
 
 
@@ -40,35 +41,32 @@ def counter_regressions(spark: SparkSession, location: str) -> DataFrame:
     return checkin.counter_regressions(uses, t.biometric_credentials)
 
 
-def _record(spark: SparkSession, job: str, t: StudioTables, attempts: DataFrame, matched: DataFrame,
-            outcomes: DataFrame) -> DataFrame:
-    """Publish outcomes, the presences to append and the refreshed credentials; return the outcomes."""
+def _record(spark: SparkSession, job: str, t: StudioTables, outcomes: DataFrame) -> DataFrame:
+    """Publish the outcomes once, then derive the presences to append and the refreshed
+    credentials from the published outcomes, so the classification runs a single time."""
+    folder = run_folder(spark, job)
+    stored = publish(spark, outcomes, job, "outcome_details", folder=folder)
     top = t.attendance.agg(F.max("id")).first()[0] or 0
-    recorded = outcomes.where(F.col("outcome") == "recorded")
-    appended = checkin.presences(recorded, F.lit(top), {
+    appended = checkin.presences(stored.where(F.col("outcome") == "recorded"), F.lit(top), {
         checkin.KIOSK: checkin.KIOSK_NOTE, checkin.IDENTIFIED: checkin.IDENTIFIED_NOTE})
-    kinds = outcomes.select("seq")
-    uses = checkin.credential_uses(attempts.join(kinds, "seq", "left_semi"), matched, t.biometric_credentials)
-    out = publish_many(spark, job, {
-        "outcomes": outcomes.select("seq", "patient_id", "day", "outcome"),
-        "attendance_appended": appended,
-        "credentials": checkin.credential_usage(uses, t.biometric_credentials),
-    })
-    return out["outcomes"]
+    publish(spark, appended, job, "attendance_appended", folder=folder)
+    uses = stored.where(~F.col("outcome").isin(*checkin.NOT_A_USE))
+    publish(spark, checkin.credential_usage(uses, t.biometric_credentials), job, "credentials", folder=folder)
+    return stored.select("seq", "patient_id", "day", "outcome")
 
 
 def checkin_kiosk(spark: SparkSession, location: str) -> DataFrame:
     """Kiosk check-in outcomes; recorded ones are appended as presences."""
     t, attempts, matched = _prepared(spark, location)
     outcomes = checkin.classify_kiosk(attempts, matched, t.biometric_credentials, t.patients, t.attendance)
-    return _record(spark, "checkin_kiosk", t, attempts, matched, outcomes)
+    return _record(spark, "checkin_kiosk", t, outcomes)
 
 
 def checkin_identified(spark: SparkSession, location: str) -> DataFrame:
     """Identified check-in outcomes; recorded ones are appended as presences."""
     t, attempts, matched = _prepared(spark, location)
     outcomes = checkin.classify_identified(attempts, matched, t.biometric_credentials, t.attendance)
-    return _record(spark, "checkin_identified", t, attempts, matched, outcomes)
+    return _record(spark, "checkin_identified", t, outcomes)
 
 
 def purge_expired_challenges(spark: SparkSession, location: str,
