@@ -45,7 +45,8 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
         step += 1
         tables[name] = publish(spark, table, "apply_request_log", f"{step:02d}_{name}", folder=folder)
         if outcome is not None:
-            results.append(outcome.select("seq", "outcome"))
+            results.append(publish(spark, outcome.select("seq", "outcome"), "apply_request_log",
+                                   f"{step:02d}_{name}_outcomes", folder=folder))
 
     keep("users", *users.insert_users(log, tables["users"], as_of))
     keep("users", *users.update_users(log, tables["users"], as_of))
@@ -70,7 +71,8 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
                                        tables["biometric_credentials"])
     for name in ("patients", "attendance", "evolutions", "biometric_credentials"):
         keep(name, cascade[name], None)
-    results.append(cascade["outcomes"])
+    results.append(publish(spark, cascade["outcomes"], "apply_request_log", "patient_delete_outcomes",
+                           folder=folder))
 
     changed = reduce(DataFrame.unionByName, results)
     every = log.select("seq", "method", "path", "route")

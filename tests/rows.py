@@ -53,7 +53,7 @@ def duckdb_connection(location: str) -> duckdb.DuckDBPyConnection:
 
 
 def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     columns = table.column_names
     data = table.to_pylist()
     return columns, [tuple(_norm(r[c]) for c in columns) for r in data]
