@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import changes, checkins, histories, replay, reports, requests, storage, streams
+from lessonbook.plans import changes, checkins, histories, replay, reports, requests, storage, streams, trends
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -73,4 +73,7 @@ JOBS = {
     "checkin_stream": streams.checkin_stream,
     "daily_checkin_counts": streams.daily_checkin_counts,
     "apply_request_log": replay.apply_request_log,
+    "enrolment_churn_monthly": trends.enrolment_churn_monthly,
+    "makeup_settlement_rate": trends.makeup_settlement_rate,
+    "credential_activity_daily": trends.credential_activity_daily,
 }

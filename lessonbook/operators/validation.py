@@ -3,7 +3,9 @@
 Every failing field is reported, by dotted JSON path, not just the first one.
 Each request is checked in one projection: every rule yields an array of
 ``(field, rule)`` structs, the arrays are concatenated and exploded, so the
-job is a single pass over the log with no shuffle.
+job is a single pass over the log with no shuffle. Body fields are read once
+into their own columns, and the rule set of each request kind is written as
+Spark SQL text that Spark parses in one call.
 
 Rule names follow the API's validator: ``any.required``, ``any.only``,
 ``string.base``, ``string.empty``, ``string.min``, ``string.max``,
@@ -16,12 +18,13 @@ the forms that only test presence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
+from lessonbook.functions import body_sql as S
 from lessonbook.functions.calendar import SCHEDULE_KEYS
 from lessonbook.sources.requests import parse_requests
 
@@ -50,74 +53,75 @@ EMAIL = r"^[^\s@]+@([A-Za-z0-9-]+\.)+(?=[0-9-]*[A-Za-z][0-9-]*[A-Za-z])[A-Za-z0-
 
 BLANK = r"^\s*\z"
 
+EMPTY = f"CAST(array() AS {VIOLATION})"
 
-def _empty() -> Column:
-    return F.array().cast(VIOLATION)
 
+def _in(values: Sequence[str]) -> str:
+    return "(" + ", ".join(S.lit(v) for v in values) + ")"
 
-def _one(field: str | Column, rule: str) -> Column:
-    f = F.lit(field) if isinstance(field, str) else field
-    return F.array(F.struct(f.alias("field"), F.lit(rule).alias("rule")))
 
+def _one(field: str, rule: str) -> str:
+    return f"array(named_struct('field', {S.lit(field)}, 'rule', {S.lit(rule)}))"
 
-def _if(cond: Column, field: str | Column, rule: str) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), _one(field, rule)).otherwise(_empty())
 
+def _if(cond: str, field: str, rule: str) -> str:
+    return f"(CASE WHEN coalesce({cond}, false) THEN {_one(field, rule)} ELSE {EMPTY} END)"
 
-def _first(checks: Sequence[tuple[Column, str]], field: str) -> Column:
-    """The first failing check of one field (the field's base checks stop at the first)."""
-    out = _empty()
-    for cond, rule in reversed(checks):
-        out = F.when(F.coalesce(cond, F.lit(False)), _one(field, rule)).otherwise(out)
-    return out
 
+def _first(field: str, checks: Sequence[tuple[str, str | None]]) -> str:
+    """The first failing check of one field; a check with no rule stops without a violation."""
+    whens = " ".join(
+        f"WHEN coalesce({cond}, false) THEN {_one(field, rule) if rule else EMPTY}" for cond, rule in checks)
+    return f"(CASE {whens} ELSE {EMPTY} END)"
 
-def _string_rules(v: Column, field: str, required: bool, lo: int | None = None,
-                  hi: int | None = None) -> Column:
-    txt = B.text(v)
-    checks = []
-    if required:
-        checks.append((B.is_null(v), "any.required"))
-    else:
-        checks.append((v.isNull(), "__skip__"))
-    checks += [(~B.is_string(v), "string.base"), (txt == "", "string.empty")]
-    if lo is not None:
-        checks.append((F.length(txt) < lo, "string.min"))
-    if hi is not None:
-        checks.append((F.length(txt) > hi, "string.max"))
-    return _drop_skip(_first(checks, field))
+
+def _concat(*parts: str) -> str:
+    return f"CAST(concat({', '.join(parts)}) AS {VIOLATION})"
 
 
-def _drop_skip(arr: Column) -> Column:
-    return F.filter(arr, lambda s: s["rule"] != "__skip__")
+def _string_rules(v: str, field: str, required: bool, lo: int | None = None, hi: int | None = None) -> str:
+    t = S.text(v)
+    checks: list[tuple[str, str | None]] = [
+        (S.is_null(v), "any.required") if required else (f"{v} IS NULL", None),
+        (f"NOT {S.is_string(v)}", "string.base"),
+        (f"{t} = ''", "string.empty"),
+    ]
+    if lo is not None:
+        checks.append((f"length({t}) < {lo}", "string.min"))
+    if hi is not None:
+        checks.append((f"length({t}) > {hi}", "string.max"))
+    return _first(field, checks)
 
 
-def _number_rules(v: Column, field: str, required: bool, integer: bool = False,
-                  positive: bool = False, non_negative: bool = False,
-                  lo: float | None = None, hi: float | None = None) -> Column:
+def _number_rules(v: str, field: str, required: bool, integer: bool = False, positive: bool = False,
+                  non_negative: bool = False, lo: float | None = None, hi: float | None = None) -> str:
     """Base checks stop at the first failure; the value rules are all reported."""
-    n = B.number(v)
-    head = [(B.is_null(v), "any.required")] if required else [(v.isNull(), "__skip__")]
-    base = _drop_skip(_first(head + [(~B.is_numeric(v), "number.base")], field))
-    ok = ~F.coalesce(B.is_null(v) if required else v.isNull(), F.lit(False)) & B.is_numeric(v)
+    absent = S.is_null(v) if required else f"{v} IS NULL"
+    base = _first(field, [
+        (absent, "any.required" if required else None),
+        (f"NOT {S.is_numeric(v)}", "number.base"),
+    ])
+    ok = f"(NOT coalesce({absent}, false) AND {S.is_numeric(v)})"
+    n = S.number(v)
     rules = []
     if integer:
-        rules.append(_if(ok & (n != F.floor(n)), field, "number.integer"))
+        rules.append(_if(f"{ok} AND {n} <> floor({n})", field, "number.integer"))
     if positive:
-        rules.append(_if(ok & (n <= 0), field, "number.positive"))
+        rules.append(_if(f"{ok} AND {n} <= 0", field, "number.positive"))
     if non_negative:
-        rules.append(_if(ok & (n < 0), field, "number.positive"))
+        rules.append(_if(f"{ok} AND {n} < 0", field, "number.positive"))
     if lo is not None:
-        rules.append(_if(ok & (n < lo), field, "number.min"))
+        rules.append(_if(f"{ok} AND {n} < {lo}", field, "number.min"))
     if hi is not None:
-        rules.append(_if(ok & (n > hi), field, "number.max"))
-    return F.concat(base, *rules) if rules else base
+        rules.append(_if(f"{ok} AND {n} > {hi}", field, "number.max"))
+    return _concat(base, *rules) if rules else base
 
 
-def _tag(df: DataFrame, violations: Column) -> DataFrame:
-    """One row per (seq, field, rule); a non-object body gives ('', 'json.invalid') alone."""
-    checked = F.when(F.col("is_object"), violations).otherwise(_one("", "json.invalid"))
-    return df.select("seq", F.explode(checked).alias("v")).select("seq", "v.field", "v.rule")
+def _non_string_items(arr: str, prefix: str) -> str:
+    """(prefix + index, 'string.base') for every element of an array<variant> that is not a string."""
+    tagged = (f"transform({arr}, (x, i) -> named_struct('field', concat({S.lit(prefix)}, CAST(i AS STRING)), "
+              f"'rule', CASE WHEN NOT {S.is_string('x')} THEN 'string.base' END))")
+    return f"filter({tagged}, s -> s.rule IS NOT NULL)"
 
 
 def _of_routes(requests: DataFrame, routes: list[str]) -> DataFrame:
@@ -126,61 +130,59 @@ def _of_routes(requests: DataFrame, routes: list[str]) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
 
-def _project(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Callable[[str], Column]]:
-    """Read each named body field once into its own column; rules then refer to the columns.
+def _column(name: str) -> str:
+    return f"_f_{name.replace('.', '_')}"
 
-    Keeping one ``try_variant_get`` per field (instead of one per use) keeps
-    the plan small and each field is extracted once per row.
-    """
-    cols = {n: f"_f_{n.replace('.', '_')}" for n in names}
+
+def _project(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Read each named body field once into its own column ``_f_<name>``."""
     doc = F.col("doc")
-    projected = rows.select("seq", "route", "is_object", *[B.field(doc, n).alias(c) for n, c in cols.items()])
-    return projected, lambda n: F.col(cols[n])
+    return rows.select("seq", "route", "is_object", *[B.field(doc, n).alias(_column(n)) for n in names])
+
+
+def _tag(df: DataFrame, violations: str) -> DataFrame:
+    """One row per (seq, field, rule); a non-object body gives ('', 'json.invalid') alone."""
+    checked = F.expr(f"CASE WHEN is_object THEN {violations} ELSE {_one('', 'json.invalid')} END")
+    return df.select("seq", F.explode(checked).alias("v")).select("seq", "v.field", "v.rule")
+
+
+PATIENT_FIELDS = ["nome", "profissional", "profissional_id", "dias", "tipo", "valor", "porcentagem",
+                  "data_inicio", "data_fim", "horarios"]
 
 
 def patient_violations(requests: DataFrame) -> DataFrame:
     """Rule violations of patient create and update bodies."""
-    rows, get = _project(_of_routes(requests, PATIENT_ROUTES), [
-        "nome", "profissional", "profissional_id", "dias", "tipo", "valor", "porcentagem", "data_inicio",
-        "data_fim", "horarios"])
-    dias = get("dias")
-    items = B.string_array(dias)
-    bad_items = F.filter(
-        F.transform(items, lambda x, i: F.struct(
-            F.concat(F.lit("dias."), i.cast("string")).alias("field"),
-            F.when(~F.coalesce(B.text(x).isin(*SCHEDULE_KEYS), F.lit(False)), F.lit("any.only")).alias("rule"))),
-        lambda s: s["rule"].isNotNull(),
-    )
-    dias_rules = F.when(B.is_null(dias), _one("dias", "any.required")) \
-        .when(~B.is_array(dias), _one("dias", "array.base")) \
-        .when(F.size(items) == 0, _one("dias", "array.min")) \
-        .otherwise(bad_items.cast(VIOLATION))
-    tipo = get("tipo")
-    tipo_rules = F.when(B.is_null(tipo), _one("tipo", "any.required")).when(
-        ~F.coalesce(B.text(tipo).isin(*PLAN_TYPES), F.lit(False)), _one("tipo", "any.only")).otherwise(_empty())
-    inicio, fim = get("data_inicio"), get("data_fim")
-    horarios = get("horarios")
-    times = B.object_map(horarios)
-    bad_times = F.transform(
-        F.map_entries(F.map_filter(times, lambda _k, x: ~F.coalesce(B.text(x).rlike(TIME_OF_DAY), F.lit(False)))),
-        lambda e: F.struct(
-            F.concat(F.lit("horarios."), e["key"]).alias("field"),
-            F.when(B.is_string(e["value"]), F.lit("string.pattern.base")).otherwise(F.lit("string.base"))
-            .alias("rule")),
-    )
-    horarios_rules = F.when(horarios.isNull(), _empty()).when(
-        ~B.is_object(horarios), _one("horarios", "object.base")).otherwise(bad_times.cast(VIOLATION))
-    violations = F.concat(
-        _string_rules(get("nome"), "nome", True, 3, 255),
-        _number_rules(get("profissional"), "profissional", True, integer=True, positive=True),
-        _number_rules(get("profissional_id"), "profissional_id", False, integer=True, positive=True),
+    rows = _project(_of_routes(requests, PATIENT_ROUTES), PATIENT_FIELDS)
+    g = _column
+    dias, arr = g("dias"), S.as_array(g("dias"))
+    bad_days = (f"filter(transform({arr}, (x, i) -> named_struct('field', concat('dias.', CAST(i AS STRING)), "
+                f"'rule', CASE WHEN NOT coalesce({S.text('x')} IN {_in(SCHEDULE_KEYS)}, false) THEN 'any.only' END)), "
+                f"s -> s.rule IS NOT NULL)")
+    dias_rules = (f"(CASE WHEN {S.is_null(dias)} THEN {_one('dias', 'any.required')} "
+                  f"WHEN NOT {S.is_array(dias)} THEN {_one('dias', 'array.base')} "
+                  f"WHEN size({arr}) = 0 THEN {_one('dias', 'array.min')} "
+                  f"ELSE CAST({bad_days} AS {VIOLATION}) END)")
+    tipo = g("tipo")
+    tipo_rules = _first("tipo", [(S.is_null(tipo), "any.required"),
+                                 (f"NOT coalesce({S.text(tipo)} IN {_in(PLAN_TYPES)}, false)", "any.only")])
+    inicio, fim, horarios = g("data_inicio"), g("data_fim"), g("horarios")
+    bad_times = (f"transform(map_entries(map_filter({S.as_map(horarios)}, "
+                 f"(k, x) -> NOT coalesce({S.text('x')} RLIKE {S.raw(TIME_OF_DAY)}, false))), "
+                 f"e -> named_struct('field', concat('horarios.', e.key), "
+                 f"'rule', CASE WHEN {S.is_string('e.value')} THEN 'string.pattern.base' ELSE 'string.base' END))")
+    horarios_rules = (f"(CASE WHEN {horarios} IS NULL THEN {EMPTY} "
+                      f"WHEN NOT {S.is_object(horarios)} THEN {_one('horarios', 'object.base')} "
+                      f"ELSE CAST({bad_times} AS {VIOLATION}) END)")
+    violations = _concat(
+        _string_rules(g("nome"), "nome", True, 3, 255),
+        _number_rules(g("profissional"), "profissional", True, integer=True, positive=True),
+        _number_rules(g("profissional_id"), "profissional_id", False, integer=True, positive=True),
         dias_rules,
         tipo_rules,
-        _number_rules(get("valor"), "valor", True, non_negative=True),
-        _number_rules(get("porcentagem"), "porcentagem", True, lo=0, hi=100),
-        F.when(B.is_null(inicio), _one("data_inicio", "any.required"))
-        .when(~B.is_date(inicio), _one("data_inicio", "date.base")).otherwise(_empty()),
-        _if(~B.is_null(fim) & ~B.is_date(fim), "data_fim", "date.base"),
+        _number_rules(g("valor"), "valor", True, non_negative=True),
+        _number_rules(g("porcentagem"), "porcentagem", True, lo=0, hi=100),
+        _first("data_inicio", [(S.is_null(inicio), "any.required"), (f"NOT {S.is_date(inicio)}", "date.base")]),
+        _if(f"NOT {S.is_null(fim)} AND NOT {S.is_date(fim)}", "data_fim", "date.base"),
         horarios_rules,
     )
     return _tag(rows, violations)
@@ -191,62 +193,52 @@ def attendance_violations(requests: DataFrame) -> DataFrame:
 
     For these forms a field is missing when it is absent, null or ''.
     """
-    rows, get = _project(_of_routes(requests, ATTENDANCE_ROUTES + DROP_IN_ROUTES + SETTLE_ROUTES), [
-        "date", "status", "notes", "patient_ids", "valor", "makeupId", "presentPatientId", "presentDate"])
-    route = F.col("route")
-    date, status, notes = get("date"), get("status"), get("notes")
-    regular = F.concat(
-        F.when(B.is_missing(date), _one("date", "any.required"))
-        .when(~B.is_date(date), _one("date", "date.base")).otherwise(_empty()),
-        F.when(B.is_missing(status), _one("status", "any.required"))
-        .when(~F.coalesce(B.text(status).isin(*ATTENDANCE_STATUSES), F.lit(False)), _one("status", "any.only"))
-        .otherwise(_empty()),
-        _if(~B.is_null(notes) & ~B.is_string(notes), "notes", "string.base"),
+    names = ["date", "status", "notes", "patient_ids", "valor", "makeupId", "presentPatientId", "presentDate"]
+    rows = _project(_of_routes(requests, ATTENDANCE_ROUTES + DROP_IN_ROUTES + SETTLE_ROUTES), names)
+    g = _column
+    date, status, notes = g("date"), g("status"), g("notes")
+    regular = _concat(
+        _first("date", [(S.is_missing(date), "any.required"), (f"NOT {S.is_date(date)}", "date.base")]),
+        _first("status", [(S.is_missing(status), "any.required"),
+                          (f"NOT coalesce({S.text(status)} IN {_in(ATTENDANCE_STATUSES)}, false)", "any.only")]),
+        _if(f"NOT {S.is_null(notes)} AND NOT {S.is_string(notes)}", "notes", "string.base"),
     )
-    ids, valor = get("patient_ids"), get("valor")
-    drop_in = F.concat(
-        _if(~B.is_array(ids) | (F.size(B.string_array(ids)) == 0), "patient_ids", "required"),
-        _if(B.is_missing(date), "date", "required"),
-        _if(B.is_missing(valor) | F.coalesce(B.number(valor) == 0, F.lit(False)), "valor", "required"),
+    ids, valor = g("patient_ids"), g("valor")
+    drop_in = _concat(
+        _if(f"NOT {S.is_array(ids)} OR size({S.as_array(ids)}) = 0", "patient_ids", "required"),
+        _if(S.is_missing(date), "date", "required"),
+        _if(f"{S.is_missing(valor)} OR coalesce({S.number(valor)} = 0, false)", "valor", "required"),
     )
-    settle = F.concat(*[_if(B.is_missing(get(f)), f, "required")
-                        for f in ("makeupId", "presentPatientId", "presentDate")])
-    violations = F.when(route.isin(*ATTENDANCE_ROUTES), regular).when(route == "drop_in", drop_in).otherwise(settle)
+    settle = _concat(*[_if(S.is_missing(g(f)), f, "required")
+                       for f in ("makeupId", "presentPatientId", "presentDate")])
+    violations = (f"(CASE WHEN route IN {_in(ATTENDANCE_ROUTES)} THEN {regular} "
+                  f"WHEN route = 'drop_in' THEN {drop_in} ELSE {settle} END)")
     return _tag(rows, violations)
 
 
-def _non_string_items(items: Column, prefix: str) -> Column:
-    """``(prefix + index, 'string.base')`` for every element of an array<variant> that is not a string."""
-    tagged = F.transform(items, lambda x, i: F.struct(
-        F.concat(F.lit(prefix), i.cast("string")).alias("field"),
-        F.when(~B.is_string(x), F.lit("string.base")).alias("rule")))
-    return F.filter(tagged, lambda s: s["rule"].isNotNull())
-
-
 def evolution_violations(requests: DataFrame) -> DataFrame:
     """Rule violations of progress-note create and update bodies."""
-    rows, get = _project(_of_routes(requests, EVOLUTION_ROUTES), ["notes", "eva", "exercises", "date"])
-    notes, eva, exercises, date = get("notes"), get("eva"), get("exercises"), get("date")
-    eva_rules = F.when(B.is_null(eva), _empty()).otherwise(
-        _number_rules(eva, "eva", False, integer=True, lo=0, hi=10))
+    rows = _project(_of_routes(requests, EVOLUTION_ROUTES), ["notes", "eva", "exercises", "date"])
+    g = _column
+    notes, eva, exercises, date = g("notes"), g("eva"), g("exercises"), g("date")
+    eva_rules = (f"(CASE WHEN {S.is_null(eva)} THEN {EMPTY} ELSE "
+                 f"{_number_rules(eva, 'eva', False, integer=True, lo=0, hi=10)} END)")
     key_rules = []
     for key in EXERCISE_KEYS:
-        value = B.field(exercises, f"$['{key}']")
-        items = B.string_array(value)
-        bad = _non_string_items(items, f"exercises.{key}.")
+        value = f"try_variant_get({exercises}, {S.lit('$.' + key)}, 'variant')"
         key_rules.append(
-            F.when(value.isNull(), _empty())
-            .when(~B.is_array(value), _one(f"exercises.{key}", "array.base"))
-            .otherwise(bad.cast(VIOLATION)))
-    exercise_rules = F.when(exercises.isNull(), _empty()).when(
-        ~B.is_object(exercises), _one("exercises", "object.base")).otherwise(F.concat(*key_rules))
-    is_update = F.col("route") == "evolution_update"
-    date_rules = F.when(is_update & B.is_null(date), _one("date", "any.required")).when(
-        date.isNotNull() & ~B.is_date(date), _one("date", "date.base")).otherwise(_empty())
-    violations = F.concat(
-        F.when(B.is_null(notes), _one("notes", "any.required"))
-        .when(~B.is_string(notes), _one("notes", "string.base"))
-        .when(B.text(notes) == "", _one("notes", "string.empty")).otherwise(_empty()),
+            f"(CASE WHEN {value} IS NULL THEN {EMPTY} "
+            f"WHEN NOT {S.is_array(value)} THEN {_one('exercises.' + key, 'array.base')} "
+            f"ELSE CAST({_non_string_items(S.as_array(value), 'exercises.' + key + '.')} AS {VIOLATION}) END)")
+    exercise_rules = (f"(CASE WHEN {exercises} IS NULL THEN {EMPTY} "
+                      f"WHEN NOT {S.is_object(exercises)} THEN {_one('exercises', 'object.base')} "
+                      f"ELSE {_concat(*key_rules)} END)")
+    date_rules = (f"(CASE WHEN route = 'evolution_update' AND {S.is_null(date)} THEN {_one('date', 'any.required')} "
+                  f"WHEN {date} IS NOT NULL AND NOT {S.is_date(date)} THEN {_one('date', 'date.base')} "
+                  f"ELSE {EMPTY} END)")
+    violations = _concat(
+        _first("notes", [(S.is_null(notes), "any.required"), (f"NOT {S.is_string(notes)}", "string.base"),
+                         (f"{S.text(notes)} = ''", "string.empty")]),
         eva_rules, exercise_rules, date_rules,
     )
     return _tag(rows, violations)
@@ -254,23 +246,22 @@ def evolution_violations(requests: DataFrame) -> DataFrame:
 
 def user_violations(requests: DataFrame) -> DataFrame:
     """Rule violations of staff registration bodies and staff form bodies."""
-    rows, get = _project(_of_routes(requests, REGISTER_ROUTES + STAFF_FORM_ROUTES), ["nome", "email", "role"])
-    nome, email, role = get("nome"), get("email"), get("role")
-    register = F.concat(
+    rows = _project(_of_routes(requests, REGISTER_ROUTES + STAFF_FORM_ROUTES), ["nome", "email", "role"])
+    g = _column
+    nome, email, role = g("nome"), g("email"), g("role")
+    register = _concat(
         _string_rules(nome, "nome", True, 3, 255),
-        F.when(B.is_null(email), _one("email", "any.required"))
-        .when(~B.is_string(email), _one("email", "string.base"))
-        .when(B.text(email) == "", _one("email", "string.empty"))
-        .when(~B.text(email).rlike(EMAIL), _one("email", "string.email")).otherwise(_empty()),
-        F.when(B.is_null(role), _one("role", "any.required"))
-        .when(~F.coalesce(B.text(role).isin(*STAFF_ROLES), F.lit(False)), _one("role", "any.only"))
-        .otherwise(_empty()),
+        _first("email", [(S.is_null(email), "any.required"), (f"NOT {S.is_string(email)}", "string.base"),
+                         (f"{S.text(email)} = ''", "string.empty"),
+                         (f"NOT {S.text(email)} RLIKE {S.raw(EMAIL)}", "string.email")]),
+        _first("role", [(S.is_null(role), "any.required"),
+                        (f"NOT coalesce({S.text(role)} IN {_in(STAFF_ROLES)}, false)", "any.only")]),
     )
-    form = F.concat(*[
-        _if(B.is_null(v) | F.coalesce(B.text(v).rlike(BLANK), F.lit(False)), f, "required")
+    form = _concat(*[
+        _if(f"{S.is_null(v)} OR coalesce({S.text(v)} RLIKE {S.raw(BLANK)}, false)", f, "required")
         for f, v in (("nome", nome), ("email", email))
     ])
-    violations = F.when(F.col("route") == "register", register).otherwise(form)
+    violations = f"(CASE WHEN route = 'register' THEN {register} ELSE {form} END)"
     return _tag(rows, violations)
 
 
