@@ -42,11 +42,11 @@ def load_studio_tables(spark: SparkSession, location: str) -> DataFrame:
             write_table(df, path)
             back = read_back(spark, df, path)
         verify_round_trip(df, back, name)
-        read_n = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        written_n = back.agg(F.count(F.lit(1)).alias("rows_written"))
-        counts.append(read_n.crossJoin(written_n).select(F.lit(name).alias("table_name"), "rows_read",
-                                                        "rows_written"))
-    return reduce(DataFrame.unionByName, counts)
+        counts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("w")))
+        counts.append(back.select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("w")))
+    both = reduce(DataFrame.unionByName, counts)
+    return both.groupBy("table_name").agg(
+        F.sum("r").cast("bigint").alias("rows_read"), F.sum("w").cast("bigint").alias("rows_written"))
 
 
 def upgrade_attendance(spark: SparkSession, location: str) -> DataFrame:
