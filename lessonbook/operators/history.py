@@ -10,6 +10,7 @@ tasks as it has months, and the numbering stays exact.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,11 +61,10 @@ def evolution_history(patients: DataFrame, evolutions: DataFrame, viewer: Viewer
 
 
 def read_top_k(k: object) -> int:
-    """The note count asked for: a positive integer, else the default of 5."""
-    try:
-        value = int(str(k).strip())
-    except (TypeError, ValueError):
-        return DEFAULT_TOP_K
+    """The note count asked for, read as an integer from the leading digits of its text
+    ("3abc" and "3.9" are 3); zero, negative, missing or non-numeric means the default of 5."""
+    match = re.match(r"\s*([+-]?\d+)", "" if k is None else str(k))
+    value = int(match.group(1)) if match else 0
     return value if value > 0 else DEFAULT_TOP_K
 
 

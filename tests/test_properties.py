@@ -55,3 +55,8 @@ def test_migration_assigns_fresh_dense_ids(spark, sf_small):
     children = t.legacy_documents.select(F.sum(F.size("attendance"))).first()[0]
     assert out["attendance"].count() == t.attendance.count() + children
     assert out["attendance"].select("id").distinct().count() == out["attendance"].count()
+
+
+def test_top_k_is_read_from_leading_digits():
+    assert [history.read_top_k(k) for k in (3, "3", " 7 ", "3abc", "2.9", "0", "-2", "x", None, "")] == [
+        3, 3, 7, 3, 2, 5, 5, 5, 5, 5]
