@@ -32,7 +32,7 @@ def number_newest_first(df: DataFrame, key: str, when: Column, tiebreak: str = "
     bucketed = df.withColumn("_when", when).withColumn("_bucket", F.trunc(F.to_date("_when"), "month"))
     within = Window.partitionBy(key, "_bucket").orderBy(F.col("_when").desc(), F.col(tiebreak).desc())
     ranked = bucketed.withColumn("_rank", F.row_number().over(within))
-    sizes = ranked.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # A null month (null ``when``) sorts last, after every dated row of the key.
     offsets = sizes.select(
