@@ -33,8 +33,9 @@ from lessonbook.sources.tables import StudioTables
 def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
     """Apply every change in the log; publish every new table and the outcomes; return the outcomes."""
     t = StudioTables(spark, location)
-    log = parse_requests(t.request_log)
     folder = run_folder(spark, "apply_request_log")
+    # Route matching and JSON parsing run once; every pass reads the parsed log back.
+    log = publish(spark, parse_requests(t.request_log), "apply_request_log", "parsed_requests", folder=folder)
     tables = {name: getattr(t, name) for name in
               ("users", "patients", "attendance", "evolutions", "biometric_credentials", "webauthn_challenges")}
     results: list[DataFrame] = []
