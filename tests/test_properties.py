@@ -60,3 +60,23 @@ def test_migration_assigns_fresh_dense_ids(spark, sf_small):
 def test_top_k_is_read_from_leading_digits():
     assert [history.read_top_k(k) for k in (3, "3", " 7 ", "3abc", "2.9", "0", "-2", "x", None, "")] == [
         3, 3, 7, 3, 2, 5, 5, 5, 5, 5]
+
+
+def test_migration_matches_instructors_by_name(spark):
+    from tests.builders import table
+    # Made-up staff and documents: a manager and an instructor share a name.
+    users = table(spark, "users", [
+        {"id": 1, "nome": "Ana Souza", "email": "a@studio.example", "role": "gestor"},
+        {"id": 7, "nome": "Ana Souza", "email": "b@studio.example", "role": "profissional"},
+    ])
+    docs = table(spark, "legacy_documents", [
+        {"id": "doc-1", "nome": "Cliente", "profissional": "Ana Souza", "dias": ["seg"], "valor": 10.0,
+         "porcentagem": 10.0, "base": 1.0, "ganho": 9.0, "data_inicio": "2024-01-02"},
+        {"id": "doc-2", "nome": "Outro", "profissional": "Ninguem", "dias": ["ter"], "valor": 10.0,
+         "porcentagem": 10.0, "base": 1.0, "ganho": 9.0, "data_inicio": "2024-01-03"},
+    ])
+    empty = {name: table(spark, name, []) for name in ("patients", "attendance", "evolutions")}
+    out = documents.migrate_legacy_documents(docs, users, empty["patients"], empty["attendance"],
+                                             empty["evolutions"], {"patients": 0, "attendance": 0, "evolutions": 0})
+    got = {r.legacy_id: (r.patient_id, r.profissional_id) for r in out["id_map"].collect()}
+    assert got == {"doc-1": (1, 7), "doc-2": (2, None)}
