@@ -159,3 +159,32 @@ def test_user_forms(spark):
         (5, "email", "any.required"),
         (5, "role", "any.required"),
     ])
+
+
+def test_patient_bodies_are_typed(spark):
+    from decimal import Decimal
+
+    from lessonbook.operators.requests import patient_request_rejects, patient_request_rows
+    from tests.builders import requests
+
+    # Made-up request bodies covering the typing rules.
+    log = requests(spark, [
+        (1, 1, "POST", "/api/patients", {"nome": "Ana", "profissional": 0, "profissional_id": "4", "dias": ["seg", "qua"],
+                                         "horarios": {"seg": "08:00", "qua": 9}, "valor": "120.456",
+                                         "porcentagem": 30, "ganho_fixo": "", "data_inicio": "2025-01-02",
+                                         "data_fim": "", "extra": True}),
+        (2, 1, "PUT", "/api/patients/9", {"nome": "Bia", "profissional": 3, "profissional_id": 4, "tipo": "",
+                                          "valor": "abc", "data_inicio": "02/01/2025"}),
+        (3, 1, "POST", "/api/patients", "[1, 2]"),
+        (4, 1, "POST", "/api/patients", '{"nome": "trunc'),
+    ])
+    rows = {r.seq: r.asDict() for r in patient_request_rows(log).collect()}
+    assert set(rows) == {1, 2}
+    one, two = rows[1], rows[2]
+    assert (one["op"], one["id"], one["profissional_id"], one["tipo"]) == ("create", None, 4, "fixo")
+    assert one["dias"] == ["seg", "qua"] and one["horarios"] == {"seg": "08:00"}
+    assert (one["valor"], one["porcentagem"], one["ganho_fixo"]) == (Decimal("120.46"), Decimal("30.00"), None)
+    assert (one["data_inicio"], one["data_fim"]) == (dt.date(2025, 1, 2), None)
+    assert (two["op"], two["id"], two["profissional_id"], two["tipo"], two["valor"], two["data_inicio"]) == (
+        "update", 9, 3, "fixo", None, None)
+    assert sorted(r.seq for r in patient_request_rejects(log).collect()) == [3, 4]
