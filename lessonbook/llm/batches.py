@@ -1,10 +1,12 @@
-"""Reading sorted partitions group by group."""
+"""Working through large groups of rows: dealing them to tasks and reading them group by group."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int = 50_000) -> Iterator[pd.DataFrame]:
@@ -24,3 +26,20 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int = 50
             held = [frame.iloc[starts[-1]:]]
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def deal_groups(rows: DataFrame, keys: list[str], item: str, size: int, everywhere: Column | None = None) -> DataFrame:
+    """``rows`` sorted for ``whole_groups``, with groups of over ``size`` rows dealt into parts.
+
+    ``part`` numbers the parts of a group. A row belongs to one part
+    (``inside``), by a hash of ``item``; rows for which ``everywhere`` holds, all
+    by default, are sent to the other parts as well, to be compared there.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > size).select(
+        *keys, F.ceil(F.col("count") / size).cast("int").alias("_parts"))
+    parts = F.coalesce("_parts", F.lit(1))
+    own, every = F.pmod(F.xxhash64(item), parts).cast("int"), F.sequence(F.lit(0), parts - 1)
+    dealt = rows.join(large, keys, "left").withColumn("_own", own).withColumn(
+        "part", F.explode(every if everywhere is None else F.when(everywhere, every).otherwise(F.array("_own"))))
+    return (dealt.withColumn("inside", F.col("_own") == F.col("part")).drop("_own", "_parts")
+            .repartition(*keys, "part").sortWithinPartitions(*keys, "part"))

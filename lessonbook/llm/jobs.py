@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonbook.llm import mixing, packing, pii, quality, simhash
+from lessonbook.llm import languages, mixing, neighbours, packing, pii, pivots, quality, simhash, substrings, wrappers
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -31,6 +31,17 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     return mixing.mix_sources(read(spark, location, "documents").select("doc_id", "source"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Vectors of one label linked from a cosine of 0.98 on, with the one to keep of each component."""
+    return pivots.near_duplicate_vectors(read(spark, location, "embeddings"), least=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100."""
+    rows = read(spark, location, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
 def packed_sequences(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = packing.token_pieces(read(spark, location, "documents"), tokenizers, 2048)
@@ -50,3 +61,22 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(base(k)).cast("long").alias(f"n_{k}") for k in pii.BASE_KINDS],
                         F.sha2(_listed(base(*pii.BASE_KINDS)), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def page_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Language of every page from its text, markup, address and host."""
+    return languages.identify_languages(read(spark, location, "pages"), read(spark, location, "documents"))
+
+
+def without_repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document is left without strings of 400 bytes that occur elsewhere."""
+    cut = substrings.remove_repeats(read(spark, location, "documents"), length=400)
+    kept = F.octet_length("kept")
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Main text of every page."""
+    found = wrappers.extract_main_text(read(spark, location, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonbook.llm.batches import whole_groups
+from lessonbook.llm.batches import deal_groups, whole_groups
 from lessonbook.llm.graph import connected_components, merge
 from lessonbook.sources.sinks import publish
 
@@ -84,8 +84,8 @@ def search_trees(prints: np.ndarray, child: np.ndarray, wanted: np.ndarray, root
 
 def _links(max_bits: int):
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(frames, ["mask", "key", "tree"]):
-            group = rows.groupby(["mask", "key", "tree"], sort=False).ngroup().to_numpy()
+        for rows in whole_groups(frames, ["mask", "key", "part"]):
+            group = rows.groupby(["mask", "key", "part"], sort=False).ngroup().to_numpy()
             rows, group = rows[(size := np.bincount(group)[group]) > 1], group[size > 1]
             prints, inside = np.ascontiguousarray(rows["print"], np.int64), np.flatnonzero(rows["inside"].to_numpy())
             if not inside.size:
@@ -119,15 +119,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2, tree_size: int = 20_
     keyed = prints.select("print", F.explode(F.array(*[
         F.struct(F.lit(k).alias("mask"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("key"))
         for k, m in enumerate(signed)])).alias("at")).select("print", "at.mask", "at.key")
-    large = keyed.groupBy("mask", "key").count().where(F.col("count") > tree_size).select(
-        "mask", "key", F.ceil(F.col("count") / tree_size).cast("int").alias("trees"))
-    trees = F.coalesce("trees", F.lit(1))
-    dealt = keyed.join(large, ["mask", "key"], "left").select(
-        "mask", "key", "print", F.pmod(F.xxhash64("print"), trees).alias("own"),
-        F.explode(F.sequence(F.lit(0), trees - 1)).alias("tree"))
-    return (dealt.select("mask", "key", "tree", "print", (F.col("own") == F.col("tree")).alias("inside"))
-            .repartition("mask", "key", "tree").sortWithinPartitions("mask", "key", "tree")
-            .mapInPandas(_links(max_bits), "a long, b long"))
+    return deal_groups(keyed, ["mask", "key"], "print", tree_size).mapInPandas(_links(max_bits), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
