@@ -19,6 +19,9 @@ NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Strict calendar date text, checked again by parsing.
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
+# Dates begin with a year; a time alone would read as today.
+YEAR_FIRST = r"^\s*\d{4}(-|\s*\z)"
+
 
 def try_cast(c: Column | str, dtype: str) -> Column:
     """``c`` cast to ``dtype``, null where the value does not convert."""
@@ -29,7 +32,8 @@ _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant; null unless the text ends with the object it holds."""
+    return F.when(body.rlike(r"\}\s*\z"), F.try_parse_json(body))
 
 
 def field(doc: Column, path: str) -> Column:
@@ -106,7 +110,7 @@ def is_date(v: Column) -> Column:
     """A date as a lenient client would accept it: ISO date or date-time text, or a number."""
     t = text(v)
     parsed = F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.to_date(F.try_to_timestamp(t)))
-    return is_json_number(v) | F.coalesce(parsed.isNotNull(), F.lit(False))
+    return is_json_number(v) | F.coalesce(t.rlike(YEAR_FIRST) & parsed.isNotNull(), F.lit(False))
 
 
 def day_prefix(v: Column) -> Column:

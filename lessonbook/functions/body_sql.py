@@ -7,7 +7,7 @@ text and parsed by Spark once, instead of being built call by call.
 
 from __future__ import annotations
 
-from lessonbook.functions.body import NUMERIC_TEXT
+from lessonbook.functions.body import NUMERIC_TEXT, YEAR_FIRST
 
 _NUMBER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
 
@@ -61,7 +61,7 @@ def number(v: str) -> str:
 def is_date(v: str) -> str:
     t = text(v)
     parsed = f"coalesce(try_to_date({t}, 'yyyy-MM-dd'), to_date(try_to_timestamp({t})))"
-    return f"({is_json_number(v)} OR coalesce({parsed} IS NOT NULL, false))"
+    return f"({is_json_number(v)} OR coalesce({t} RLIKE {raw(YEAR_FIRST)} AND {parsed} IS NOT NULL, false))"
 
 
 def is_missing(v: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, outcomes, replace_rows, settle_frame,
+    exists_flag, field, first_label, keep_extreme, largest_id, moment, outcomes, replace_rows, settle_frame,
 )
 from lessonbook.operators.validation import attendance_violations
 from lessonbook.sources.requests import path_long
@@ -62,7 +62,7 @@ def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: Data
         (F.lit(base) + F.col("seq")).alias("id"), "patient_id", "date", "status", "notes",
         F.lit("regular").alias("tipo"), F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
         F.lit(None).cast("bigint").alias("makeup_origin_id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+        moment(as_of).alias("created_at"))
     table = attendance.select(*ATTENDANCE_OUT).unionByName(new.select(*ATTENDANCE_OUT))
     return table, outcomes(labelled, label)
 
@@ -81,8 +81,10 @@ def update_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[DataF
     # A row already on the target day counts itself; any other row there is a conflict.
     with_busy = located.join(busy, ["patient_id", "new_date"], "left").withColumn(
         "_others", F.coalesce("_rows", F.lit(0)) - F.when(F.col("old_date") == F.col("new_date"), 1).otherwise(0))
-    free = with_busy.where(F.col("_others") == 0)
-    accepted = settle_frame(keep_extreme(free, ["patient_id", "new_date"], highest=False))
+    # Rows of no patient share a day with nobody.
+    unowned = F.col("patient_id").isNull()
+    free = keep_extreme(with_busy.where(~unowned & (F.col("_others") == 0)), ["patient_id", "new_date"], highest=False)
+    accepted = settle_frame(free.unionByName(with_busy.where(unowned)))
     changed = attendance.join(accepted.select("id", "new_date", "new_status", "new_notes"), "id", "inner").select(
         "id", "patient_id", F.col("new_date").alias("date"), F.col("new_status").alias("status"),
         F.col("new_notes").alias("notes"), "tipo", "valor", "reposto", "makeup_origin_id", "created_at")
@@ -106,7 +108,10 @@ def delete_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[DataF
         F.col("makeup_origin_id").alias("id")).distinct().withColumn("_reopen", F.lit(True))
     gone = doomed.select(F.col("id").alias("makeup_origin_id")).distinct().withColumn("_gone", F.lit(True))
     kept = attendance.join(doomed.select("id"), "id", "left_anti")
-    fixed = kept.join(reopen, "id", "left").join(gone, "makeup_origin_id", "left").select(
+    # Few rows carry a link; only these meet the deleted ids.
+    linked = kept.where(F.col("makeup_origin_id").isNotNull()).join(gone, "makeup_origin_id", "left")
+    relinked = linked.unionByName(kept.where(F.col("makeup_origin_id").isNull()).withColumn("_gone", F.lit(None).cast("boolean")))
+    fixed = relinked.join(reopen, "id", "left").select(
         "id", "patient_id", "date", "status", "notes", "tipo", "valor",
         F.when(F.col("_reopen"), F.lit(False)).otherwise(F.col("reposto")).alias("reposto"),
         F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col("makeup_origin_id"))
@@ -161,7 +166,7 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
         (F.lit(base) + F.col("seq") * F.lit(stride) + F.col("pos")).cast("bigint").alias("id"), "patient_id",
         "date", F.lit("present").alias("status"), F.col("new_notes").alias("notes"),
         F.lit("avulso").alias("tipo"), F.col("new_valor").alias("valor"), F.lit(False).alias("reposto"),
-        F.lit(None).cast("bigint").alias("makeup_origin_id"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+        F.lit(None).cast("bigint").alias("makeup_origin_id"), moment(as_of).alias("created_at"))
     table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed).unionByName(new.select(*ATTENDANCE_OUT))
     labelled = checked.join(
         targeted.select("seq", "patient_id", F.col("_existing_id").isNotNull().alias("_update")),
@@ -227,7 +232,7 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
         F.col("_new_id").alias("id"), F.col("present_patient_id").alias("patient_id"),
         F.col("present_date").alias("date"), F.lit("present").alias("status"), F.lit(SETTLEMENT_NOTE).alias("notes"),
         F.lit("regular").alias("tipo"), F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
-        F.col("_link").alias("makeup_origin_id"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+        F.col("_link").alias("makeup_origin_id"), moment(as_of).alias("created_at"))
     table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed_rows).unionByName(created.select(*ATTENDANCE_OUT))
     labelled = checked.join(resolved.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label((invalid, "invalid"), (F.col("_won").isNull(), "rejected"), default="settled")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ def field(name: str) -> Column:
     return B.field(F.col("doc"), name)
 
 
+def moment(as_of: dt.datetime) -> Column:
+    """``as_of`` as a wall-time column, read from its text so that no process time zone shifts it."""
+    return F.lit(as_of.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+
+
 def settle_frame(df: DataFrame) -> DataFrame:
     """Write a small decision frame to the shared checkpoint folder and continue from the copy.
 

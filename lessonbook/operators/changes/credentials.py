@@ -47,7 +47,7 @@ def apply_credential_changes(requests: DataFrame, patients: DataFrame, credentia
         (F.lit(base) + F.col("seq")).alias("id"), "patient_id", "credential_id", F.lit(0).alias("counter"),
         F.when(F.coalesce(F.col("device_name"), F.lit("")) == "", F.lit(DEFAULT_DEVICE))
         .otherwise(F.col("device_name")).alias("device_name"),
-        F.lit(as_of).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("last_used_at"))
+        F.lit(f"{as_of.isoformat()}Z").cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("last_used_at"))
     table = kept.select(*CREDENTIAL_COLUMNS).unionByName(new.select(*CREDENTIAL_COLUMNS))
     labelled = checked.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label(

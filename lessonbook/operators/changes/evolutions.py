@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, outcomes, replace_rows,
+    exists_flag, field, first_label, keep_extreme, largest_id, moment, outcomes, replace_rows,
 )
 from lessonbook.operators.validation import evolution_violations
 from lessonbook.sources.requests import path_long
@@ -20,10 +20,9 @@ EVOLUTION_COLUMNS = ["id", "patient_id", "date", "eva", "exercises", "notes", "a
 
 
 def wall_time(v: Column) -> Column:
-    """A date or date-time field read as local wall time; a bare date is midnight; a number is epoch ms."""
+    """A date or date-time field read as local wall time, whatever offset it names; a bare date is midnight; a number is epoch ms."""
     t = B.text(v)
-    parsed = F.coalesce(F.try_to_timestamp(t).cast("timestamp_ntz"),
-                        F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz"))
+    parsed = B.try_cast(t, "timestamp_ntz")
     millis = F.when(B.is_json_number(v), F.timestamp_millis(B.number(v).cast("bigint")).cast("timestamp_ntz"))
     return F.coalesce(parsed, millis)
 
@@ -41,7 +40,7 @@ def _flagged(requests: DataFrame, route: str) -> DataFrame:
 def insert_evolutions(requests: DataFrame, patients: DataFrame, users: DataFrame, evolutions: DataFrame,
                       as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Append valid notes for known patients, authored by the calling user's current name."""
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = moment(as_of)
     reqs = _flagged(requests, "evolution_create").select(
         "seq", "_invalid", "user_id", path_long("path_id1").alias("patient_id"),
         F.when(B.is_null(field("date")), stamp).otherwise(wall_time(field("date"))).alias("date"),
@@ -75,7 +74,7 @@ def update_evolutions(requests: DataFrame, evolutions: DataFrame, as_of: dt.date
     changed = evolutions.join(latest, "id", "inner").select(
         "id", "patient_id", F.col("new_date").alias("date"), F.col("new_eva").alias("eva"),
         F.col("new_exercises").alias("exercises"), F.col("new_notes").alias("notes"), "author", "created_at",
-        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+        moment(as_of).alias("updated_at"))
     table = replace_rows(evolutions.select(*EVOLUTION_COLUMNS), changed)
     known = exists_flag(evolutions, "id", "_known")
     labelled = reqs.join(known, "id", "left").join(latest.select("seq", F.lit(True).alias("_won")), "seq", "left")
@@ -106,7 +105,7 @@ def patch_evolutions_legacy(requests: DataFrame, evolutions: DataFrame, as_of: d
     changed = evolutions.join(merged, "id", "inner").select(
         "id", "patient_id", F.coalesce("p_date", "date").alias("date"), F.coalesce("p_eva", "eva").alias("eva"),
         F.coalesce("p_exercises", "exercises").alias("exercises"), F.coalesce("p_notes", "notes").alias("notes"),
-        "author", "created_at", F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+        "author", "created_at", moment(as_of).alias("updated_at"))
     return replace_rows(evolutions.select(*EVOLUTION_COLUMNS), changed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, outcomes, replace_rows,
+    exists_flag, field, first_label, keep_extreme, largest_id, moment, outcomes, replace_rows,
 )
 from lessonbook.operators.scope import INSTRUCTOR, MANAGER
 from lessonbook.operators.validation import user_violations
@@ -28,19 +28,19 @@ def _flagged(requests: DataFrame, users: DataFrame, routes: list[str]) -> DataFr
 
 
 def insert_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Register staff. Instructor creation needs a manager, staff creation a known caller; the
-    staff forms always create instructors. An email already stored, or taken by a lower seq, conflicts."""
+    """Register staff. Registration and instructor creation need a manager, staff creation a known
+    caller; the staff forms always create instructors. An email already stored, or taken by a lower seq, conflicts."""
     reqs = _flagged(requests, users, CREATE_ROUTES).select(
         "seq", "route", "_invalid", "_caller_role",
-        B.text(field("nome")).alias("nome"), B.text(field("email")).alias("email"),
+        B.scalar_text(field("nome")).alias("nome"), B.scalar_text(field("email")).alias("email"),
         F.when(F.col("route") == "register", B.text(field("role"))).otherwise(F.lit(INSTRUCTOR)).alias("role"))
-    forbidden = ((F.col("route") == "instructor_create") & ~F.coalesce(F.col("_caller_role") == MANAGER, F.lit(False))) \
+    forbidden = (F.col("route").isin("register", "instructor_create") & ~F.coalesce(F.col("_caller_role") == MANAGER, F.lit(False))) \
         | ((F.col("route") == "staff_create") & F.col("_caller_role").isNull())
     taken = exists_flag(users, "email", "_taken")
     checked = reqs.withColumn("_forbidden", forbidden).join(taken, "email", "left")
     fine = ~F.col("_forbidden") & F.coalesce(~F.col("_invalid"), F.lit(True)) & F.col("_taken").isNull()
     winners = keep_extreme(checked.where(fine), ["email"], highest=False)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = moment(as_of)
     base = largest_id(users)
     new = winners.select((F.lit(base) + F.col("seq")).alias("id"), "nome", "email", "role",
                          stamp.alias("created_at"), stamp.alias("updated_at"))
@@ -59,7 +59,7 @@ def update_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> t
     """
     reqs = _flagged(requests, users, UPDATE_ROUTES).select(
         "seq", "_invalid", path_long("path_id1").alias("id"),
-        B.text(field("nome")).alias("new_nome"), B.text(field("email")).alias("new_email"))
+        B.scalar_text(field("nome")).alias("new_nome"), B.scalar_text(field("email")).alias("new_email"))
     valid = reqs.where(F.coalesce(~F.col("_invalid"), F.lit(True)))
     latest = keep_extreme(valid, ["id"], highest=True)
     known = exists_flag(users, "id", "_known")
@@ -72,7 +72,7 @@ def update_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> t
     accepted = keep_extreme(free, ["new_email"], highest=False)
     changed = users.join(accepted, "id", "inner").select(
         "id", F.col("new_nome").alias("nome"), F.col("new_email").alias("email"), "role", "created_at",
-        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+        moment(as_of).alias("updated_at"))
     table = replace_rows(users.select(*USER_COLUMNS), changed)
     labelled = (
         reqs.join(latest.select("seq", F.lit(True).alias("_latest")), "seq", "left")

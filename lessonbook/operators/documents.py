@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions.money import cents
 from lessonbook.functions.text import plan_type, sorted_map_json
+from lessonbook.operators.changes.common import settle_frame
 from lessonbook.operators.reports import instructor_names
 from lessonbook.operators.scope import Viewer, scope_patients
 from lessonbook.sources.schemas import ATTENDANCE, EVOLUTIONS, PERCENT
@@ -90,10 +91,15 @@ def dense_ids(df: DataFrame, order: str, base: int, name: str = "new_id") -> Dat
 
     Rows are range-partitioned and sorted by ``order``; each partition's offset
     is the number of rows in the partitions before it, taken from a per-partition
-    count table, so numbering is exact, gap-free and deterministic.
+    count table, so numbering is exact and gap-free.
+
+    The partitioned rows are stored once and both uses read that copy. Two
+    range shuffles may sample different bounds, and offsets from one would not
+    fit the rows of the other. Tables derived from the result share its ids.
     """
     ranged = df.repartitionByRange(order).sortWithinPartitions(order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = settle_frame(ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_mono", F.monotonically_increasing_id()))
     starts = tagged.groupBy("_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per partition: this small table is the only one ordered as a whole.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

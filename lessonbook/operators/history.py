@@ -27,9 +27,11 @@ def number_newest_first(df: DataFrame, key: str, when: Column, tiebreak: str = "
     """Add ``name``: 1, 2, ... per ``key`` by ``when`` descending, then ``tiebreak`` descending.
 
     Exact and gap-free; the window is split by month of ``when`` so no group
-    is larger than one key's rows in one month.
+    is larger than one key's rows in one month. The rows are dealt by key and
+    month first, since an input already dealt by key alone would be kept so.
     """
-    bucketed = df.withColumn("_when", when).withColumn("_bucket", F.trunc(F.to_date("_when"), "month"))
+    bucketed = df.withColumn("_when", when).withColumn(
+        "_bucket", F.trunc(F.to_date("_when"), "month")).repartition(key, "_bucket")
     within = Window.partitionBy(key, "_bucket").orderBy(F.col("_when").desc(), F.col(tiebreak).desc())
     ranked = bucketed.withColumn("_rank", F.row_number().over(within))
     sizes = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -73,14 +75,14 @@ def latest_evolutions(patients: DataFrame, evolutions: DataFrame, viewer: Viewer
     """The newest ``k`` notes of every in-scope patient.
 
     ``row_number() <= k`` is planned as a window group limit, which keeps at
-    most ``k`` rows per patient in each task before the shuffle.
+    most ``k`` rows per patient in each task before the shuffle. Only those
+    rows then meet the patients in scope.
     """
     top = read_top_k(k)
-    rows = scope_facts(evolutions, patients, viewer).select(
-        "id", "patient_id", "date", "eva", "notes", "author")
+    rows = evolutions.where(F.col("patient_id").isNotNull()).select("id", "patient_id", "date", "eva", "notes", "author")
     order = Window.partitionBy("patient_id").orderBy(F.col("date").desc(), F.col("id").desc())
-    ranked = rows.withColumn("position", F.row_number().over(order))
-    return ranked.where(F.col("position") <= top)
+    ranked = rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+    return scope_facts(ranked, patients, viewer).select(*rows.columns, "position")
 
 
 def attendance_on_date(patients: DataFrame, attendance: DataFrame, day: str | dt.date,

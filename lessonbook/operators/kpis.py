@@ -175,12 +175,12 @@ def average_pain(patients: DataFrame, evolutions: DataFrame, viewer: Viewer) ->
 def pain_trend_monthly(patients: DataFrame, evolutions: DataFrame, viewer: Viewer) -> DataFrame:
     """Per patient in scope and month with notes: notes, scored notes and mean pain score."""
     scoped = scope_patients(patients, viewer).select(F.col("id").alias("patient_id"))
-    notes = evolutions.where(F.col("patient_id").isNotNull()).join(scoped, "patient_id", "left_semi")
+    notes = evolutions.where(F.col("patient_id").isNotNull())
     per = notes.groupBy("patient_id", F.trunc(F.to_date("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("notes"),
         F.count("eva").alias("scored"),
         F.avg("eva").alias("mean"),
-    )
+    ).join(scoped, "patient_id", "left_semi")
     return per.select("patient_id", "month", "notes", "scored", to_fixed2(F.col("mean")).alias("average_eva"))
 
 

@@ -250,10 +250,10 @@ def user_violations(requests: DataFrame) -> DataFrame:
     g = _column
     nome, email, role = g("nome"), g("email"), g("role")
     register = _concat(
-        _string_rules(nome, "nome", True, 3, 255),
-        _first("email", [(S.is_null(email), "any.required"), (f"NOT {S.is_string(email)}", "string.base"),
-                         (f"{S.text(email)} = ''", "string.empty"),
-                         (f"NOT {S.text(email)} RLIKE {S.raw(EMAIL)}", "string.email")]),
+        _first("nome", [(f"NOT {S.is_string(nome)}", "any.required"), (f"length({S.text(nome)}) < 3", "string.min"),
+                        (f"length({S.text(nome)}) > 255", "string.max")]),
+        _first("email", [(S.is_null(email), "any.required"),
+                         (f"NOT coalesce({S.text(email)} RLIKE {S.raw(EMAIL)}, false)", "string.email")]),
         _first("role", [(S.is_null(role), "any.required"),
                         (f"NOT coalesce({S.text(role)} IN {_in(STAFF_ROLES)}, false)", "any.only")]),
     )

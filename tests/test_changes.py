@@ -146,7 +146,7 @@ def test_users_register_update_delete(spark):
         {"id": 3, "nome": "Livre", "email": "l@studio.example", "role": "profissional"},
     ])
     log = requests(spark, [
-        (1, None, "POST", "/api/auth/register", {"nome": "Nova", "email": "n@studio.example", "role": "gestor"}),
+        (1, 1, "POST", "/api/auth/register", {"nome": "Nova", "email": "n@studio.example", "role": "gestor"}),
         (2, 2, "POST", "/api/users/professionals", {"nome": "Outra", "email": "o@studio.example"}),
         (3, 1, "POST", "/api/users/professionals", {"nome": "Outra", "email": "n@studio.example"}),
         (4, 1, "POST", "/api/users", {"nome": "Dup", "email": "i@studio.example"}),

@@ -150,7 +150,7 @@ def test_user_forms(spark):
     got = _found(validation.user_violations(log))
     assert got == sorted([
         (1, "nome", "string.min"),
-        (1, "email", "string.base"),
+        (1, "email", "string.email"),
         (1, "role", "any.only"),
         (2, "nome", "required"),
         (3, "email", "required"),
