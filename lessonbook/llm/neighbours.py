@@ -71,15 +71,23 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
     ``dimensions``, and null ids, take no part. A repeated vec_id is one
     candidate, at its nearest vector.
 
+    ``width`` is the size of a cell in typical vector lengths (root mean square).
     Of equal vectors only the k + 1 smallest ids can be among the nearest, so
     the index holds no more of them; buckets of over ``bucket_size`` rows are
     dealt into parts that every query of the bucket visits.
     """
     known = make_tables(dimensions, tables, hashes)
 
+    def usable(frame: DataFrame) -> DataFrame:
+        good = comparable("embedding", dimensions) & F.col("vec_id").isNotNull()
+        return frame.where(good).select("vec_id", F.col("embedding").alias("vector"))
+
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v.cast("double") * v)
+    cell = width * (usable(rows).agg(F.sqrt(F.avg(squares))).first()[0] or 1.0)
+
     def cells(frame: pd.DataFrame) -> np.ndarray:
         x = np.stack(frame["vector"].to_numpy()).astype(np.float64)
-        return np.einsum("nd,thd->nth", x, known.directions) / width + known.shifts
+        return np.einsum("nd,thd->nth", x, known.directions) / cell + known.shifts
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in filter(len, frames):
@@ -116,10 +124,6 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
             if found:
                 yield pd.concat(found)
 
-    def usable(frame: DataFrame) -> DataFrame:
-        good = comparable("embedding", dimensions) & F.col("vec_id").isNotNull()
-        return frame.where(good).select("vec_id", F.col("embedding").alias("vector"))
-
     entry = "vec_id long, vector array<float>, bucket long, table int, asks boolean"
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     held = usable(rows).distinct().withColumn("_copy", copies).where(F.col("_copy") <= k + 1).drop("_copy")
