@@ -36,8 +36,11 @@ def triples(text: str | None) -> np.ndarray:
 
 def learn_letters(labelled: DataFrame, most_rows: int = 2000) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each triple in them, from at most ``most_rows`` rows of text and lang."""
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sample = known.orderBy(F.xxhash64("text"), "lang").limit(most_rows)
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
+        "lang", "text", F.xxhash64("text", "lang").alias("row"))
+    # Hashes are chosen first, so that only the sample's texts move; of equal rows one is read.
+    chosen = known.select("row").distinct().orderBy("row").limit(most_rows)
+    sample = known.join(F.broadcast(chosen), "row").dropDuplicates(["row"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
