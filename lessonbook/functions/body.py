@@ -9,7 +9,7 @@ field absent from the body reads as SQL null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that converts to a number: optional sign, digits with an optional
@@ -31,6 +31,12 @@ def try_cast(c: Column | str, dtype: str) -> Column:
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def admit_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let this session parse objects that repeat a key; the last value counts, as in JavaScript."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse(body: Column) -> Column:
     """The body as a variant; null unless the text ends with the object it holds."""
     return F.when(body.rlike(r"\}\s*\z"), F.try_parse_json(body))

@@ -14,21 +14,27 @@ from lessonbook.sources.sinks import publish
 from lessonbook.sources.tables import StudioTables
 
 
-def _prepared(spark: SparkSession, location: str) -> tuple[StudioTables, DataFrame, DataFrame]:
+def prepared_attempts(spark: SparkSession, location: str, job: str) -> tuple[StudioTables, DataFrame, DataFrame]:
+    """The tables, the distinct attempts and the challenge each consumed.
+
+    Both are stored once, so the raw log is scanned a single time however many
+    branches of a job read them.
+    """
     t = StudioTables(spark, location)
-    attempts = checkin.distinct_attempts(t.checkin_attempts)
-    matched = checkin.match_challenges(attempts, t.webauthn_challenges)
+    folder = run_folder(spark, job)
+    attempts = publish(spark, checkin.distinct_attempts(t.checkin_attempts), job, "attempts", folder=folder)
+    matched = publish(spark, checkin.match_challenges(attempts, t.webauthn_challenges), job, "matched", folder=folder)
     return t, attempts, matched
 
 
 def match_challenges(spark: SparkSession, location: str) -> DataFrame:
     """Which challenge each attempt consumed, and whether it was ok."""
-    return _prepared(spark, location)[2]
+    return prepared_attempts(spark, location, "match_challenges")[2]
 
 
 def credential_usage(spark: SparkSession, location: str) -> DataFrame:
     """The credential table with counters and last use refreshed, written as a table."""
-    t, attempts, matched = _prepared(spark, location)
+    t, attempts, matched = prepared_attempts(spark, location, "credential_usage")
     uses = checkin.credential_uses(attempts, matched, t.biometric_credentials)
     refreshed = checkin.credential_usage(uses, t.biometric_credentials)
     return publish(spark, refreshed, "credential_usage")
@@ -36,7 +42,7 @@ def credential_usage(spark: SparkSession, location: str) -> DataFrame:
 
 def counter_regressions(spark: SparkSession, location: str) -> DataFrame:
     """Verified uses whose signature counter did not increase."""
-    t, attempts, matched = _prepared(spark, location)
+    t, attempts, matched = prepared_attempts(spark, location, "counter_regressions")
     uses = checkin.credential_uses(attempts, matched, t.biometric_credentials)
     return checkin.counter_regressions(uses, t.biometric_credentials)
 
@@ -57,14 +63,14 @@ def _record(spark: SparkSession, job: str, t: StudioTables, outcomes: DataFrame)
 
 def checkin_kiosk(spark: SparkSession, location: str) -> DataFrame:
     """Kiosk check-in outcomes; recorded ones are appended as presences."""
-    t, attempts, matched = _prepared(spark, location)
+    t, attempts, matched = prepared_attempts(spark, location, "checkin_kiosk")
     outcomes = checkin.classify_kiosk(attempts, matched, t.biometric_credentials, t.patients, t.attendance)
     return _record(spark, "checkin_kiosk", t, outcomes)
 
 
 def checkin_identified(spark: SparkSession, location: str) -> DataFrame:
     """Identified check-in outcomes; recorded ones are appended as presences."""
-    t, attempts, matched = _prepared(spark, location)
+    t, attempts, matched = prepared_attempts(spark, location, "checkin_identified")
     outcomes = checkin.classify_identified(attempts, matched, t.biometric_credentials, t.attendance)
     return _record(spark, "checkin_identified", t, outcomes)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,10 @@ from lessonbook.operators.scope import Viewer
 from lessonbook.plans import defaults as d
 from lessonbook.session import run_folder
 from lessonbook.sources import schemas
-from lessonbook.sources.sinks import publish_many, read_back, verify_round_trip, write_table
+from lessonbook.sources.sinks import publish_many, write_verified
 from lessonbook.sources.tables import StudioTables, scan_table
 
-MONTH = "month"
-
-
-def _write_by_month(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a dated table in month folders and read it back without the folder column."""
-    write_table(df.withColumn(MONTH, F.trunc("date", "month")), path, partition_by=[MONTH])
-    return spark.read.parquet(path).select(*df.columns)
+COUNTS = "table_name string, rows_read bigint, rows_written bigint"
 
 
 def load_studio_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -34,19 +26,11 @@ def load_studio_tables(spark: SparkSession, location: str) -> DataFrame:
     base = run_folder(spark, "load_studio_tables")
     counts = []
     for name in schemas.STORED:
-        df = scan_table(spark, location, name)
-        path = f"{base}/{name}"
-        if name == "attendance":
-            back = _write_by_month(spark, df, path)
-        else:
-            write_table(df, path)
-            back = read_back(spark, df, path)
-        verify_round_trip(df, back, name)
-        counts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("w")))
-        counts.append(back.select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("w")))
-    both = reduce(DataFrame.unionByName, counts)
-    return both.groupBy("table_name").agg(
-        F.sum("r").cast("bigint").alias("rows_read"), F.sum("w").cast("bigint").alias("rows_written"))
+        by_month_of = "date" if name == "attendance" else None
+        _, read, written = write_verified(spark, scan_table(spark, location, name), f"{base}/{name}",
+                                          by_month_of=by_month_of)
+        counts.append((name, read, written))
+    return spark.createDataFrame(counts, COUNTS)
 
 
 def upgrade_attendance(spark: SparkSession, location: str) -> DataFrame:
@@ -56,9 +40,8 @@ def upgrade_attendance(spark: SparkSession, location: str) -> DataFrame:
         "id", "patient_id", "date", "status", "notes", "created_at",
         F.coalesce("tipo", F.lit("regular")).alias("tipo"), "valor",
         F.coalesce("reposto", F.lit(False)).alias("reposto"), "makeup_origin_id")
-    back = _write_by_month(spark, upgraded, f"{run_folder(spark, 'upgrade_attendance')}/attendance")
-    verify_round_trip(upgraded, back, "attendance")
-    return back
+    path = f"{run_folder(spark, 'upgrade_attendance')}/attendance"
+    return write_verified(spark, upgraded, path, by_month_of="date")[0]
 
 
 def export_patient_documents(spark: SparkSession, location: str, viewer: Viewer = d.MANAGER_VIEW) -> DataFrame:
@@ -66,10 +49,7 @@ def export_patient_documents(spark: SparkSession, location: str, viewer: Viewer
     t = StudioTables(spark, location)
     docs = documents.patient_documents(t.patients, t.users, t.attendance, t.evolutions, viewer)
     path = f"{run_folder(spark, 'export_patient_documents')}/documents"
-    write_table(docs, path, fmt="json")
-    back = read_back(spark, docs, path, fmt="json")
-    verify_round_trip(docs, back, "patient documents")
-    return back
+    return write_verified(spark, docs, path, fmt="json")[0]
 
 
 def flatten_legacy_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessonbook.operators import checkin, trends
 from lessonbook.plans import defaults as d
+from lessonbook.plans.checkins import prepared_attempts
 from lessonbook.sources.tables import StudioTables
 
 
@@ -26,9 +27,7 @@ def makeup_settlement_rate(spark: SparkSession, location: str, first_month: dt.d
 
 def credential_activity_daily(spark: SparkSession, location: str) -> DataFrame:
     """Check-in attempts, uses, recorded presences and refusals per credential and day."""
-    t = StudioTables(spark, location)
-    attempts = checkin.distinct_attempts(t.checkin_attempts)
-    matched = checkin.match_challenges(attempts, t.webauthn_challenges)
+    t, attempts, matched = prepared_attempts(spark, location, "credential_activity_daily")
     outcomes = checkin.classify_all(attempts, matched, t.biometric_credentials, t.patients,
                                     checkin.stored_days(t.attendance))
     return trends.credential_activity_daily(outcomes)

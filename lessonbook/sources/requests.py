@@ -57,7 +57,7 @@ def parse_requests(request_log: DataFrame) -> DataFrame:
     and ``is_object`` (the body is a JSON object)."""
     route, id1, id2 = _route_columns(F.col("method"), F.col("path"))
     doc = B.parse(F.col("body"))
-    return request_log.select(
+    return B.admit_repeated_keys(request_log).select(
         "*", route.alias("route"), id1.alias("path_id1"), id2.alias("path_id2"), doc.alias("doc"),
     ).withColumn("is_object", B.is_object(F.col("doc")))
 

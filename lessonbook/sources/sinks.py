@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonbook.session import run_folder
 
 
+MONTH = "month"
+# The most files one month folder gets.
+FILES_PER_MONTH = 16
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
     """Write ``df`` to ``path``; ``partition_by`` lays it out in folders."""
@@ -62,15 +67,33 @@ def _hashable(col: str, dtype: T.DataType) -> Column:
     return c
 
 
-def fingerprint(df: DataFrame) -> tuple[int, int]:
-    """(row count, order-independent sum of row hashes): two equal multisets of rows agree."""
-    cols = [_hashable(f.name, f.dataType) for f in df.schema.fields]
-    row = df.select(F.xxhash64(*cols).cast("decimal(38,0)").alias("h")).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("h"), F.lit(0)).alias("s")).first()
-    return int(row["n"]), int(row["s"])
-
-
-def verify_round_trip(expected: DataFrame, written: DataFrame, what: str) -> None:
-    """Raise when a table read back differs from what was written."""
-    if fingerprint(expected) != fingerprint(written.select(*expected.columns)):
-        raise RuntimeError(f"{what}: the table read back differs from the rows written")
+def _fingerprint(schema: T.StructType) -> list[Column]:
+    """Row count and order-independent sum of row hashes: two equal multisets of rows agree."""
+    row = F.xxhash64(*[_hashable(f.name, f.dataType) for f in schema.fields]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row), F.lit(0)).alias("hashes")]
+
+
+def write_verified(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
+                   by_month_of: str | None = None, spread_by: str = "id") -> tuple[DataFrame, int, int]:
+    """Write ``df``, read it back and check that the same rows return.
+
+    The rows are counted and hashed by the tasks that write them, so the input
+    is computed once. ``by_month_of`` names a date column whose months become
+    folders; rows then meet by month and a bucket of ``spread_by``, which bounds
+    the files of a month and keeps a busy month from being one task. Returns the
+    stored table and the rows written and read back.
+    """
+    seen = Observation()
+    if by_month_of:
+        bucket = F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_MONTH))
+        placed = df.withColumn(MONTH, F.trunc(by_month_of, "month")).repartition(MONTH, bucket)
+        write_table(placed.observe(seen, *_fingerprint(df.schema)), path, fmt, partition_by=[MONTH])
+        back = spark.read.schema(T.StructType([*df.schema.fields, T.StructField(MONTH, T.DateType())])).format(
+            fmt).load(path).select(*df.columns)
+    else:
+        write_table(df.observe(seen, *_fingerprint(df.schema)), path, fmt)
+        back = read_back(spark, df, path, fmt)
+    wrote, found = seen.get, back.agg(*_fingerprint(df.schema)).first().asDict()
+    if wrote != found:
+        raise RuntimeError(f"{path}: the table read back differs from the rows written")
+    return back, wrote["rows"], found["rows"]
