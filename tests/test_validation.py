@@ -188,3 +188,9 @@ def test_patient_bodies_are_typed(spark):
     assert (two["op"], two["id"], two["profissional_id"], two["tipo"], two["valor"], two["data_inicio"]) == (
         "update", 9, 3, "fixo", None, None)
     assert sorted(r.seq for r in patient_request_rejects(log).collect()) == [3, 4]
+
+
+def test_a_repeated_key_is_still_an_object(spark):
+    """The last value counts, as in JavaScript."""
+    log = _log(spark, [(1, 1, "POST", "/api/patients", VALID_PATIENT.replace('"valor": 300', '"valor": 300, "valor": -1'))])
+    assert _found(validation.patient_violations(log)) == [(1, "valor", "number.positive")]
