@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lessonbook.operators import documents, history, kpis, requests as request_rows, validation
 from lessonbook.operators.changes import attendance, evolutions, users
 from lessonbook.operators.scope import Viewer
+from lessonbook.sources import sinks
 from tests.builders import by_key, labels, requests, table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -132,3 +133,12 @@ def test_pending_makeups_of_the_month_for_their_instructor(spark):
 def test_earnings_of_each_instructor(spark):
     found = {r["id"]: r.asDict() for r in kpis.professional_earnings(_staff(spark), _patients(spark)).collect()}
     assert Decimal("10.30") in found[2].values() and found.keys() >= {2}
+
+
+def test_written_tables_are_checked_also_when_empty(spark, tmp_path):
+    rows = table(spark, "attendance", [{"id": 1, "patient_id": 1, "date": D(2025, 1, 2)}, {"id": 2, "date": None},
+                                       {"id": 2, "date": None}])
+    for name, frame, many in (("some", rows, 3), ("none", rows.limit(0), 0)):
+        for month in (None, "date"):
+            back, read, written = sinks.write_verified(spark, frame, f"{tmp_path}/{name}_{month}", by_month_of=month)
+            assert (read, written, back.count(), back.columns) == (many, many, many, rows.columns)
