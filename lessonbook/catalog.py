@@ -76,4 +76,10 @@ JOBS = {
     "enrolment_churn_monthly": trends.enrolment_churn_monthly,
     "makeup_settlement_rate": trends.makeup_settlement_rate,
     "credential_activity_daily": trends.credential_activity_daily,
+    "instructor_utilisation_weekly": trends.instructor_utilisation_weekly,
+    "lapsing_clients": trends.lapsing_clients,
+    "pain_response_by_plan": trends.pain_response_by_plan,
+    "exercise_outcomes": trends.exercise_outcomes,
+    "pricing_rule_audit": reports.pricing_rule_audit,
+    "api_requests_daily": requests.api_requests_daily,
 }

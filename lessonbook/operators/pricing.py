@@ -56,11 +56,30 @@ def price_plans(patients: DataFrame) -> DataFrame:
     return patients.select("id", "tipo", *[c.alias(n) for n, c in priced.items()])
 
 
+def _older_rule(valor: Column, porcentagem: Column) -> dict[str, Column]:
+    """base and ganho under the older rule."""
+    base = _raw_base(valor, porcentagem)
+    return {"base": cents(base), "ganho": cents(valor.cast("double") - base)}
+
+
 def price_plans_legacy(patients: DataFrame) -> DataFrame:
     """Reprice every patient by the older rule: base as above, earning = fee - base."""
-    base = _raw_base(F.col("valor"), F.col("porcentagem"))
-    return patients.select(
-        "id",
-        cents(base).alias("base"),
-        cents(F.col("valor").cast("double") - base).alias("ganho"),
-    )
+    priced = _older_rule(F.col("valor"), F.col("porcentagem"))
+    return patients.select("id", *[c.alias(n) for n, c in priced.items()])
+
+
+def pricing_rule_audit(patients: DataFrame) -> DataFrame:
+    """Patients whose stored base or earning departs from the current rule, and by how much.
+
+    ``rule`` is ``legacy`` when both stored amounts are those of the older
+    rule, else ``other``. Stored prices are only read.
+    """
+    now = priced_columns(F.col("tipo"), F.col("valor"), F.col("porcentagem"), F.col("ganho_fixo"))
+    older = _older_rule(F.col("valor"), F.col("porcentagem"))
+    both_older = (F.col("base") == older["base"]) & (F.col("ganho") == older["ganho"])
+    audited = patients.select(
+        "id", "tipo", F.when(both_older, "legacy").otherwise("other").alias("rule"), "base", "ganho",
+        now["base"].alias("current_base"), now["ganho"].alias("current_ganho"))
+    departs = ~(F.col("base").eqNullSafe(F.col("current_base")) & F.col("ganho").eqNullSafe(F.col("current_ganho")))
+    return audited.where(departs).withColumn(
+        "difference", (F.col("ganho") - F.col("current_ganho")).cast("decimal(11,2)"))

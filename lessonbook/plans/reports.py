@@ -100,3 +100,8 @@ def price_plans(spark: SparkSession, location: str) -> DataFrame:
 def price_plans_legacy(spark: SparkSession, location: str) -> DataFrame:
     """Every patient repriced by the older rule."""
     return pricing.price_plans_legacy(StudioTables(spark, location).patients)
+
+
+def pricing_rule_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Clients whose stored prices depart from the current rule."""
+    return pricing.pricing_rule_audit(StudioTables(spark, location).patients)

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonbook.operators import checkin, trends
+from lessonbook.operators import checkin, engagement, progress, trends
+from lessonbook.operators.scope import Viewer
 from lessonbook.plans import defaults as d
 from lessonbook.plans.checkins import prepared_attempts
 from lessonbook.sources.tables import StudioTables
@@ -31,3 +32,28 @@ def credential_activity_daily(spark: SparkSession, location: str) -> DataFrame:
     outcomes = checkin.classify_all(attempts, matched, t.biometric_credentials, t.patients,
                                     checkin.stored_days(t.attendance))
     return trends.credential_activity_daily(outcomes)
+
+
+def instructor_utilisation_weekly(spark: SparkSession, location: str, start: dt.date = d.PERIOD_START,
+                                  end: dt.date = d.PERIOD_END) -> DataFrame:
+    """Scheduled slots against recorded lessons per instructor and week, to see unused capacity."""
+    t = StudioTables(spark, location)
+    return engagement.instructor_utilisation_weekly(t.patients, t.attendance, start, end)
+
+
+def lapsing_clients(spark: SparkSession, location: str, as_of: dt.date = d.BACKLOG_AS_OF,
+                    viewer: Viewer = d.MANAGER_VIEW) -> DataFrame:
+    """When each enrolled client last came and what they missed since, to call those drifting away."""
+    t = StudioTables(spark, location)
+    return engagement.lapsing_clients(t.patients, t.attendance, as_of, viewer)
+
+
+def pain_response_by_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Change in pain from a client's first to latest month of notes, by plan type and instructor."""
+    t = StudioTables(spark, location)
+    return progress.pain_response_by_plan(t.patients, t.evolutions)
+
+
+def exercise_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Use of every exercise and how pain moves by the client's next note."""
+    return progress.exercise_outcomes(StudioTables(spark, location).evolutions)
