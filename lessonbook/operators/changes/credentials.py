@@ -1,7 +1,8 @@
 """Device credential registrations and removals in batch.
 
 Removals apply first, then registrations in seq order: a credential id may
-be registered once, by the lowest seq, unless it is still stored.
+be registered once, by the lowest seq, unless it is still stored. A
+registration without a patient or a credential id is invalid.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ def apply_credential_changes(requests: DataFrame, patients: DataFrame, credentia
 
     regs = requests.where(F.col("route") == "credential_register").select(
         "seq", B.whole_number(field("patientId")).alias("patient_id"),
-        B.text(B.field(F.col("doc"), "$.credential.id")).alias("credential_id"),
+        B.scalar_text(B.field(F.col("doc"), "$.credential.id")).alias("credential_id"),
+        (~F.col("is_object") | B.is_missing(field("patientId"))).alias("_no_patient"),
         B.text(field("deviceName")).alias("device_name"))
     known = exists_flag(patients, "id", "_known").withColumnRenamed("id", "patient_id")
     still = exists_flag(kept, "credential_id", "_stored")
     checked = regs.join(known, "patient_id", "left").join(still, "credential_id", "left")
-    fine = F.col("_known").isNotNull() & F.coalesce(F.col("credential_id") != "", F.lit(False)) \
-        & F.col("_stored").isNull()
+    invalid = F.col("_no_patient") | (F.coalesce("credential_id", F.lit("")) == "")
+    fine = ~invalid & F.col("_known").isNotNull() & F.col("_stored").isNull()
     winners = keep_extreme(checked.where(fine), ["credential_id"], highest=False)
     base = largest_id(credentials)
     new = winners.select(
@@ -51,6 +53,6 @@ def apply_credential_changes(requests: DataFrame, patients: DataFrame, credentia
     table = kept.select(*CREDENTIAL_COLUMNS).unionByName(new.select(*CREDENTIAL_COLUMNS))
     labelled = checked.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label(
-        (F.col("_known").isNull() | ~F.coalesce(F.col("credential_id") != "", F.lit(False)), "not_found"),
+        (invalid, "invalid"), (F.col("_known").isNull(), "not_found"),
         (F.col("_won").isNull(), "conflict"), default="registered")
     return table, delete_outcomes.unionByName(outcomes(labelled, label))

@@ -9,15 +9,18 @@ arrays back into rows with ``inline``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonbook.functions.money import cents
+from lessonbook.functions.body import try_cast
 from lessonbook.functions.text import plan_type, sorted_map_json
 from lessonbook.operators.changes.common import settle_frame
 from lessonbook.operators.reports import instructor_names
-from lessonbook.operators.scope import Viewer, scope_patients
-from lessonbook.sources.schemas import ATTENDANCE, EVOLUTIONS, PERCENT
+from lessonbook.operators.scope import INSTRUCTOR, Viewer, scope_patients
+from lessonbook.sources.schemas import ATTENDANCE, EVOLUTIONS, MONEY, PERCENT
 
 ATTENDANCE_ITEM = ["id", "date", "status", "notes", "tipo", "valor", "reposto", "makeup_origin_id"]
 EVOLUTION_ITEM = ["id", "date", "eva", "exercises", "notes", "author"]
@@ -67,12 +70,16 @@ def _size_or_zero(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
 
-def flatten_legacy_documents(documents: DataFrame) -> dict[str, DataFrame]:
-    """Split old-store documents into patient, attendance and note rows; child ids stay text."""
+def flatten_legacy_documents(documents: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Split old-store documents into patient, attendance and note rows; child ids stay text.
+
+    Numbers that do not fit their column become null. ``keep`` names further
+    columns to carry with the patients.
+    """
     patients = documents.select(
-        "id", "nome", "profissional", F.lit("fixo").alias("tipo"), "dias", "horarios",
-        cents(F.col("valor")).alias("valor"), F.col("porcentagem").cast(PERCENT).alias("porcentagem"),
-        cents(F.col("base")).alias("base"), cents(F.col("ganho")).alias("ganho"),
+        *keep, "id", "nome", "profissional", F.lit("fixo").alias("tipo"), "dias", "horarios",
+        try_cast("valor", MONEY).alias("valor"), try_cast("porcentagem", PERCENT).alias("porcentagem"),
+        try_cast("base", MONEY).alias("base"), try_cast("ganho", MONEY).alias("ganho"),
         _legacy_day(F.col("data_inicio")).alias("data_inicio"), _legacy_day(F.col("data_fim")).alias("data_fim"),
         F.try_to_timestamp(F.col("createdAt")).alias("created_at"),
         F.try_to_timestamp(F.col("updatedAt")).alias("updated_at"),
@@ -110,49 +117,93 @@ def dense_ids(df: DataFrame, order: str, base: int, name: str = "new_id") -> Dat
     ).drop("_part", "_mono", "_first", "_offset")
 
 
-def migrate_legacy_documents(documents: DataFrame, users: DataFrame, patients: DataFrame, attendance: DataFrame,
-                             evolutions: DataFrame, bases: dict[str, int]) -> dict[str, DataFrame]:
+REQUIRED = ["nome", "dias", "valor", "porcentagem", "base", "ganho", "data_inicio"]
+STATUSES = ["present", "absent", "makeup"]
+DOCUMENT = ["source", "document_id"]
+
+
+def _reason(*checks: tuple[Column, str]) -> Column:
+    """The name of the first check that a record fails; null for a record that fits."""
+    return F.coalesce(*[F.when(F.coalesce(failed, F.lit(True)), F.lit(name)) for failed, name in checks])
+
+
+def _children(documents: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The elements of one child array with their place in it, and the new patient of their document."""
+    items = documents.select(*DOCUMENT, F.posexplode(name).alias("place", "item")).select(*DOCUMENT, "place", "item.*")
+    return items.join(ids, DOCUMENT, "left")
+
+
+def migrate_legacy_documents(stores: dict[str, DataFrame], users: DataFrame, patients: DataFrame,
+                             attendance: DataFrame, evolutions: DataFrame, bases: dict[str, int]) -> dict[str, DataFrame]:
     """Move old-store documents into the current tables with new ids.
 
-    The instructor is the user whose name equals the document's ``profissional``
-    (an instructor first, then the smallest id); documents with no match stay
-    unassigned. ``bases`` holds the largest stored id of each table.
+    ``stores`` maps a name to its documents; ``bases`` holds the largest stored
+    id of each table. A document moves when its required fields can be typed.
+    Its instructor is the one user with that role and exactly that name; with
+    none or several the patient stays unassigned. A patient has one regular
+    lesson per day: of several records the first in the document is kept.
+    What does not move is returned under ``quarantine`` with the reason.
     """
-    flat = flatten_legacy_documents(documents)
-    named = users.groupBy(F.col("nome").alias("profissional")).agg(
-        F.min_by("id", F.struct((F.col("role") != "profissional").alias("r"), F.col("id"))).alias("profissional_id"))
-    docs = dense_ids(flat["patients"], "id", bases["patients"], "patient_id")
-    docs = docs.join(named, "profissional", "left")
+    documents = reduce(DataFrame.unionByName, [
+        docs.withColumn("source", F.lit(name)).withColumn("document_id", F.col("id")) for name, docs in stores.items()])
+    typed = flatten_legacy_documents(documents, DOCUMENT)["patients"]
+    checked = typed.withColumn("reason", _reason(*[(F.col(c).isNull(), f"document.{c}") for c in REQUIRED]))
+    named = users.where(F.col("role") == INSTRUCTOR).groupBy(F.col("nome").alias("profissional")).agg(
+        F.min("id").alias("profissional_id"), F.count(F.lit(1)).alias("_n")).where("_n = 1").drop("_n")
+    fitting = checked.where(F.col("reason").isNull()).withColumn("_key", F.concat_ws("/", *DOCUMENT))
+    docs = dense_ids(fitting, "_key", bases["patients"], "patient_id").join(named, "profissional", "left")
+    ids = docs.select(*DOCUMENT, "patient_id")
     new_patients = docs.select(
         F.col("patient_id").alias("id"), "nome", "tipo", "profissional_id", "dias", "horarios", "valor",
-        "porcentagem", "base", "ganho", F.lit(None).cast("decimal(10,2)").alias("ganho_fixo"), "data_inicio",
+        "porcentagem", "base", "ganho", F.lit(None).cast(MONEY).alias("ganho_fixo"), "data_inicio",
         "data_fim", F.col("created_at").cast("timestamp_ntz").alias("created_at"),
         F.col("updated_at").cast("timestamp_ntz").alias("updated_at"))
-    ids = docs.select(F.col("id").alias("document_id"), "patient_id")
-    att = dense_ids(
-        flat["attendance"].join(ids, "document_id").withColumn(
-            "child_key", F.concat_ws("/", "document_id", "child_id")),
-        "child_key", bases["attendance"])
+
+    lessons = _children(documents, ids, "attendance").withColumn("day", _legacy_day(F.col("date"))).withColumn(
+        "reason", _reason((F.col("patient_id").isNull(), "document"), (F.col("day").isNull(), "date"),
+                          (~F.col("status").isin(*STATUSES), "status")))
+    good = lessons.where(F.col("reason").isNull())
+    first = good.groupBy("patient_id", "day").agg(F.min("place").alias("place"))
+    att = dense_ids(good.join(first, ["patient_id", "day", "place"], "left_semi"), "patient_id",
+                    bases["attendance"])
+    repeated = good.join(first, ["patient_id", "day", "place"], "left_anti").withColumn("reason", F.lit("repeated day"))
     new_attendance = att.select(
-        F.col("new_id").alias("id"), "patient_id", _legacy_day(F.col("date")).alias("date"), "status", "notes",
+        F.col("new_id").alias("id"), "patient_id", F.col("day").alias("date"), "status", "notes",
         F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit("regular").alias("tipo"),
-        F.lit(None).cast("decimal(10,2)").alias("valor"), F.lit(False).alias("reposto"),
+        F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
         F.lit(None).cast("bigint").alias("makeup_origin_id"))
-    evo = dense_ids(
-        flat["evolutions"].join(ids, "document_id").withColumn(
-            "child_key", F.concat_ws("/", "document_id", "child_id")),
-        "child_key", bases["evolutions"])
+
+    notes = _children(documents, ids, "evolutions").withColumn("day", _legacy_day(F.col("date"))).withColumn(
+        "reason", _reason((F.col("patient_id").isNull(), "document"), (F.col("day").isNull(), "date"),
+                          (F.col("notes").isNull(), "notes")))
+    evo = dense_ids(notes.where(F.col("reason").isNull()), "patient_id", bases["evolutions"])
     new_evolutions = evo.select(
         F.col("new_id").alias("id"), "patient_id",
-        F.coalesce(F.try_to_timestamp(F.col("date")).cast("timestamp_ntz"),
-                   _legacy_day(F.col("date")).cast("timestamp_ntz")).alias("date"),
+        F.coalesce(F.try_to_timestamp(F.col("date")).cast("timestamp_ntz"), F.col("day").cast("timestamp_ntz"))
+        .alias("date"),
         "eva", "exercises", "notes", F.coalesce("author", F.lit("Desconhecido")).alias("author"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    id_map = docs.select(F.col("id").alias("legacy_id"), "patient_id", "profissional", "profissional_id",
-                         "attendance_count", "evolution_count")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias(name))
+
+    id_map = docs.select(*DOCUMENT, "patient_id", "profissional_id").join(
+        counted(att, "attendance_count"), "patient_id", "left").join(
+        counted(evo, "evolution_count"), "patient_id", "left").select(
+        *DOCUMENT, "patient_id", "profissional_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("attendance_count", "evolution_count")])
+
+    def rejected(rows: DataFrame, kind: str) -> DataFrame:
+        content = F.to_json(F.struct(*[c for c in rows.columns if c not in (*DOCUMENT, "reason", "patient_id", "day")]))
+        return rows.where(F.col("reason").isNotNull()).select(
+            *DOCUMENT, F.lit(kind).alias("kind"), "reason", content.alias("record"))
+
     return {
         "id_map": id_map,
         "patients": patients.unionByName(new_patients.select(*patients.columns)),
         "attendance": attendance.unionByName(new_attendance.select(*[f.name for f in ATTENDANCE.fields])),
         "evolutions": evolutions.unionByName(new_evolutions.select(*[f.name for f in EVOLUTIONS.fields])),
+        "quarantine": reduce(DataFrame.unionByName, [
+            rejected(checked, "document"), rejected(lessons, "attendance"), rejected(repeated, "attendance"),
+            rejected(notes, "evolution")]),
     }

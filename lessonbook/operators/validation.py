@@ -82,7 +82,7 @@ def _concat(*parts: str) -> str:
 def _string_rules(v: str, field: str, required: bool, lo: int | None = None, hi: int | None = None) -> str:
     t = S.text(v)
     checks: list[tuple[str, str | None]] = [
-        (S.is_null(v), "any.required") if required else (f"{v} IS NULL", None),
+        (f"{v} IS NULL", "any.required" if required else None),
         (f"NOT {S.is_string(v)}", "string.base"),
         (f"{t} = ''", "string.empty"),
     ]
@@ -96,7 +96,7 @@ def _string_rules(v: str, field: str, required: bool, lo: int | None = None, hi:
 def _number_rules(v: str, field: str, required: bool, integer: bool = False, positive: bool = False,
                   non_negative: bool = False, lo: float | None = None, hi: float | None = None) -> str:
     """Base checks stop at the first failure; the value rules are all reported."""
-    absent = S.is_null(v) if required else f"{v} IS NULL"
+    absent = f"{v} IS NULL"
     base = _first(field, [
         (absent, "any.required" if required else None),
         (f"NOT {S.is_numeric(v)}", "number.base"),
@@ -124,6 +124,18 @@ def _non_string_items(arr: str, prefix: str) -> str:
     return f"filter({tagged}, s -> s.rule IS NOT NULL)"
 
 
+def _item(prefix: str, index: str) -> str:
+    return f"concat({S.lit(prefix)}, CAST({index} AS STRING))"
+
+
+def _choice_rules(v: str, field: str, allowed: Sequence[str]) -> str:
+    """Text out of a fixed list; ``field`` is a SQL expression. A wrong type or '' is reported beside it."""
+    rules = (f"CASE WHEN NOT {S.is_string(v)} THEN array('string.base', 'any.only') "
+             f"WHEN {S.text(v)} = '' THEN array('string.empty', 'any.only') "
+             f"WHEN {S.text(v)} NOT IN {_in(allowed)} THEN array('any.only') ELSE CAST(array() AS array<string>) END")
+    return f"CAST(transform({rules}, r -> named_struct('field', {field}, 'rule', r)) AS {VIOLATION})"
+
+
 def _of_routes(requests: DataFrame, routes: list[str]) -> DataFrame:
     if "route" not in requests.columns:
         requests = parse_requests(requests)
@@ -151,25 +163,29 @@ PATIENT_FIELDS = ["nome", "profissional", "profissional_id", "dias", "tipo", "va
 
 
 def patient_violations(requests: DataFrame) -> DataFrame:
-    """Rule violations of patient create and update bodies."""
+    """Rule violations of patient create and update bodies.
+
+    A field given as null is not absent: it has the wrong type, except in
+    ``data_fim``, where null means an open end. A plan type or weekday outside
+    its list is reported as such beside any text rule it breaks.
+    """
     rows = _project(_of_routes(requests, PATIENT_ROUTES), PATIENT_FIELDS)
     g = _column
     dias, arr = g("dias"), S.as_array(g("dias"))
-    bad_days = (f"filter(transform({arr}, (x, i) -> named_struct('field', concat('dias.', CAST(i AS STRING)), "
-                f"'rule', CASE WHEN NOT coalesce({S.text('x')} IN {_in(SCHEDULE_KEYS)}, false) THEN 'any.only' END)), "
-                f"s -> s.rule IS NOT NULL)")
-    dias_rules = (f"(CASE WHEN {S.is_null(dias)} THEN {_one('dias', 'any.required')} "
+    days = f"flatten(transform({arr}, (x, i) -> {_choice_rules('x', _item('dias.', 'i'), SCHEDULE_KEYS)}))"
+    dias_rules = (f"(CASE WHEN {dias} IS NULL THEN {_one('dias', 'any.required')} "
                   f"WHEN NOT {S.is_array(dias)} THEN {_one('dias', 'array.base')} "
                   f"WHEN size({arr}) = 0 THEN {_one('dias', 'array.min')} "
-                  f"ELSE CAST({bad_days} AS {VIOLATION}) END)")
+                  f"ELSE CAST({days} AS {VIOLATION}) END)")
     tipo = g("tipo")
-    tipo_rules = _first("tipo", [(S.is_null(tipo), "any.required"),
-                                 (f"NOT coalesce({S.text(tipo)} IN {_in(PLAN_TYPES)}, false)", "any.only")])
+    tipo_rules = (f"(CASE WHEN {tipo} IS NULL THEN {_one('tipo', 'any.required')} "
+                  f"ELSE {_choice_rules(tipo, S.lit('tipo'), PLAN_TYPES)} END)")
     inicio, fim, horarios = g("data_inicio"), g("data_fim"), g("horarios")
     bad_times = (f"transform(map_entries(map_filter({S.as_map(horarios)}, "
                  f"(k, x) -> NOT coalesce({S.text('x')} RLIKE {S.raw(TIME_OF_DAY)}, false))), "
                  f"e -> named_struct('field', concat('horarios.', e.key), "
-                 f"'rule', CASE WHEN {S.is_string('e.value')} THEN 'string.pattern.base' ELSE 'string.base' END))")
+                 f"'rule', CASE WHEN NOT {S.is_string('e.value')} THEN 'string.base' "
+                 f"WHEN {S.text('e.value')} = '' THEN 'string.empty' ELSE 'string.pattern.base' END))")
     horarios_rules = (f"(CASE WHEN {horarios} IS NULL THEN {EMPTY} "
                       f"WHEN NOT {S.is_object(horarios)} THEN {_one('horarios', 'object.base')} "
                       f"ELSE CAST({bad_times} AS {VIOLATION}) END)")
@@ -181,7 +197,7 @@ def patient_violations(requests: DataFrame) -> DataFrame:
         tipo_rules,
         _number_rules(g("valor"), "valor", True, non_negative=True),
         _number_rules(g("porcentagem"), "porcentagem", True, lo=0, hi=100),
-        _first("data_inicio", [(S.is_null(inicio), "any.required"), (f"NOT {S.is_date(inicio)}", "date.base")]),
+        _first("data_inicio", [(f"{inicio} IS NULL", "any.required"), (f"NOT {S.is_date(inicio)}", "date.base")]),
         _if(f"NOT {S.is_null(fim)} AND NOT {S.is_date(fim)}", "data_fim", "date.base"),
         horarios_rules,
     )

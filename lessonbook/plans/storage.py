@@ -59,9 +59,9 @@ def flatten_legacy_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def migrate_legacy_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Move the old document store into the current tables; returns legacy-to-new id map."""
+    """Move both exports of the old document store into the current tables; returns the old-to-new id map."""
     t = StudioTables(spark, location)
     bases = {name: largest_id(getattr(t, name)) for name in ("patients", "attendance", "evolutions")}
-    out = documents.migrate_legacy_documents(t.legacy_documents, t.users, t.patients, t.attendance,
-                                             t.evolutions, bases)
+    stores = {name: getattr(t, name) for name in ("legacy_documents", "legacy_documents_recent")}
+    out = documents.migrate_legacy_documents(stores, t.users, t.patients, t.attendance, t.evolutions, bases)
     return publish_many(spark, "migrate_legacy_documents", out)["id_map"]

@@ -101,6 +101,7 @@ INPUTS = {
     "checkin_attempts": CHECKIN_ATTEMPTS,
     "request_log": REQUEST_LOG,
     "legacy_documents": LEGACY_DOCUMENTS,
+    "legacy_documents_recent": LEGACY_DOCUMENTS,
 }
 
 ALL = {**STORED, **INPUTS}

@@ -181,10 +181,13 @@ def test_credentials_delete_then_register(spark):
          {"patientId": 1, "credential": {"id": "cred-a"}, "deviceName": "Tablet"}),
         (5, None, "POST", "/api/biometric/register/complete", {"patientId": 1, "credential": {"id": "cred-b"}}),
         (6, None, "POST", "/api/biometric/register/complete", {"patientId": 9, "credential": {"id": "cred-z"}}),
+        (7, None, "POST", "/api/biometric/register/complete", {"patientId": 1, "credential": {}}),
+        (8, None, "POST", "/api/biometric/register/complete", {"patientId": "", "credential": {"id": "cred-y"}}),
+        (9, None, "POST", "/api/biometric/register/complete", '{"patientId": 1, "cred'),
     ])
     new, result = credentials.apply_credential_changes(log, _patients(spark), stored, AS_OF)
     assert labels(result) == [(1, "deleted"), (2, "not_found"), (3, "registered"), (4, "conflict"),
-                              (5, "conflict"), (6, "not_found")]
+                              (5, "conflict"), (6, "not_found"), (7, "invalid"), (8, "invalid"), (9, "invalid")]
     rows = by_key(new, "credential_id")
     assert rows["cred-a"]["patient_id"] == 2 and rows["cred-a"]["device_name"] == "Dispositivo"
     assert rows["cred-a"]["counter"] == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import Window
@@ -44,17 +45,37 @@ def test_export_flattens_back_to_the_rows(spark, sf_small):
     assert [(a.date, a.id) for a in first] == sorted(((a.date, a.id) for a in first), reverse=True)
 
 
-def test_migration_assigns_fresh_dense_ids(spark, sf_small):
-    t = StudioTables(spark, sf_small)
+def _readable(text):
+    try:
+        return dt.date.fromisoformat((text or "")[:10])
+    except ValueError:
+        return None
+
+
+def test_migration_publishes_what_its_map_counts(spark, odd_dir):
+    t = StudioTables(spark, odd_dir)
     bases = {name: largest_id(getattr(t, name)) for name in ("patients", "attendance", "evolutions")}
-    out = documents.migrate_legacy_documents(t.legacy_documents, t.users, t.patients, t.attendance,
-                                             t.evolutions, bases)
-    n_docs = t.legacy_documents.count()
-    new_ids = sorted(r.patient_id for r in out["id_map"].collect())
-    assert new_ids == list(range(bases["patients"] + 1, bases["patients"] + n_docs + 1))
-    children = t.legacy_documents.select(F.sum(F.size("attendance"))).first()[0]
-    assert out["attendance"].count() == t.attendance.count() + children
-    assert out["attendance"].select("id").distinct().count() == out["attendance"].count()
+    stores = {"old": t.legacy_documents, "recent": t.legacy_documents_recent}
+    out = documents.migrate_legacy_documents(stores, t.users, t.patients, t.attendance, t.evolutions, bases)
+    expected = {}
+    for source, docs in stores.items():
+        for doc in docs.collect():
+            required = (doc.nome, doc.dias, doc.valor, doc.porcentagem, doc.base, doc.ganho, _readable(doc.data_inicio))
+            if None not in required:
+                days = {_readable(a.date) for a in doc.attendance or [] if a.status in ("present", "absent", "makeup")}
+                notes = [e for e in doc.evolutions or [] if _readable(e.date) and e.notes is not None]
+                expected[source, doc.id] = (len(days - {None}), len(notes))
+    got = out["id_map"].collect()
+    assert {(r.source, r.document_id): (r.attendance_count, r.evolution_count) for r in got} == expected
+    new_ids = sorted(r.patient_id for r in got)
+    assert new_ids == list(range(bases["patients"] + 1, bases["patients"] + len(got) + 1))
+    for name, counts in (("attendance", "attendance_count"), ("evolutions", "evolution_count")):
+        assert out[name].count() == getattr(t, name).count() + sum(r[counts] for r in got)
+        assert out[name].select("id").distinct().count() == out[name].count()
+    children = sum(len(d.attendance or []) + len(d.evolutions or []) for s in stores.values() for d in s.collect())
+    moved = sum(r.attendance_count + r.evolution_count for r in got)
+    documents_left = sum(s.count() for s in stores.values()) - len(got)
+    assert out["quarantine"].count() == children - moved + documents_left
 
 
 def test_top_k_is_read_from_leading_digits():
@@ -64,19 +85,21 @@ def test_top_k_is_read_from_leading_digits():
 
 def test_migration_matches_instructors_by_name(spark):
     from tests.builders import table
-    # Made-up staff and documents: a manager and an instructor share a name.
+    # Made-up staff and documents: a manager and an instructor share a name, and so do two instructors.
     users = table(spark, "users", [
         {"id": 1, "nome": "Ana Souza", "email": "a@studio.example", "role": "gestor"},
         {"id": 7, "nome": "Ana Souza", "email": "b@studio.example", "role": "profissional"},
+        {"id": 8, "nome": "Rui Lima", "email": "c@studio.example", "role": "profissional"},
+        {"id": 9, "nome": "Rui Lima", "email": "d@studio.example", "role": "profissional"},
     ])
     docs = table(spark, "legacy_documents", [
         {"id": "doc-1", "nome": "Cliente", "profissional": "Ana Souza", "dias": ["seg"], "valor": 10.0,
          "porcentagem": 10.0, "base": 1.0, "ganho": 9.0, "data_inicio": "2024-01-02"},
-        {"id": "doc-2", "nome": "Outro", "profissional": "Ninguem", "dias": ["ter"], "valor": 10.0,
+        {"id": "doc-2", "nome": "Outro", "profissional": "Rui Lima", "dias": ["ter"], "valor": 10.0,
          "porcentagem": 10.0, "base": 1.0, "ganho": 9.0, "data_inicio": "2024-01-03"},
     ])
     empty = {name: table(spark, name, []) for name in ("patients", "attendance", "evolutions")}
-    out = documents.migrate_legacy_documents(docs, users, empty["patients"], empty["attendance"],
+    out = documents.migrate_legacy_documents({"old": docs}, users, empty["patients"], empty["attendance"],
                                              empty["evolutions"], {"patients": 0, "attendance": 0, "evolutions": 0})
-    got = {r.legacy_id: (r.patient_id, r.profissional_id) for r in out["id_map"].collect()}
+    got = {r.document_id: (r.patient_id, r.profissional_id) for r in out["id_map"].collect()}
     assert got == {"doc-1": (1, 7), "doc-2": (2, None)}

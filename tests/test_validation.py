@@ -194,3 +194,23 @@ def test_a_repeated_key_is_still_an_object(spark):
     """The last value counts, as in JavaScript."""
     log = _log(spark, [(1, 1, "POST", "/api/patients", VALID_PATIENT.replace('"valor": 300', '"valor": 300, "valor": -1'))])
     assert _found(validation.patient_violations(log)) == [(1, "valor", "number.positive")]
+
+
+def test_null_is_a_wrong_type_in_patient_bodies(spark):
+    log = _log(spark, [
+        (1, 1, "POST", "/api/patients",
+         '{"nome": null, "profissional": null, "profissional_id": null, "dias": null, "horarios": null,'
+         ' "tipo": null, "valor": null, "porcentagem": null, "data_inicio": null, "data_fim": null}'),
+        (2, 1, "POST", "/api/patients",
+         '{"nome": "Ana Maria", "profissional": 2, "dias": ["seg", 3, "", null], "horarios": {"seg": "", "ter": null},'
+         ' "tipo": "", "valor": 1, "porcentagem": 1, "data_inicio": "2025-01-01"}'),
+    ])
+    assert _found(validation.patient_violations(log)) == sorted([
+        (1, "nome", "string.base"), (1, "profissional", "number.base"), (1, "profissional_id", "number.base"),
+        (1, "dias", "array.base"), (1, "horarios", "object.base"), (1, "tipo", "string.base"), (1, "tipo", "any.only"),
+        (1, "valor", "number.base"), (1, "porcentagem", "number.base"), (1, "data_inicio", "date.base"),
+        (2, "dias.1", "string.base"), (2, "dias.1", "any.only"), (2, "dias.2", "string.empty"),
+        (2, "dias.2", "any.only"), (2, "dias.3", "string.base"), (2, "dias.3", "any.only"),
+        (2, "horarios.seg", "string.empty"), (2, "horarios.ter", "string.base"),
+        (2, "tipo", "string.empty"), (2, "tipo", "any.only"),
+    ])
