@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lessonbook.plans import changes, checkins, histories, replay, reports, requests, storage, streams, trends
+from lessonbook.plans import books, changes, checkins, histories, replay, reports, requests, storage, streams, trends
 
 JOBS = {
     "period_financials": reports.period_financials,
@@ -82,4 +82,7 @@ JOBS = {
     "exercise_outcomes": trends.exercise_outcomes,
     "pricing_rule_audit": reports.pricing_rule_audit,
     "api_requests_daily": requests.api_requests_daily,
+    "build_lesson_mart": books.build_lesson_mart,
+    "close_month": books.close_month,
+    "plan_history": books.plan_history,
 }

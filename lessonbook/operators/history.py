@@ -105,7 +105,7 @@ def drop_ins_in_period(patients: DataFrame, attendance: DataFrame, start: str |
         "id", "patient_id", "date", "status", "valor", "notes", "patient_nome", "profissional_id", "horarios")
 
 
-def _pending(attendance: DataFrame) -> DataFrame:
+def owed_makeups(attendance: DataFrame) -> DataFrame:
     """Make-ups still owed: status makeup, not settled (null is not pending), regular or untyped."""
     return attendance.where(
         (F.col("status") == "makeup") & (F.col("reposto") == F.lit(False))
@@ -117,7 +117,7 @@ def pending_makeups(patients: DataFrame, attendance: DataFrame, ref_date: str |
     """An instructor's unsettled make-ups in the month of ``ref_date``; none for a manager."""
     ref = as_date(ref_date)
     first = ref.replace(day=1)
-    rows = _pending(attendance).where(F.col("date").between(F.lit(first), F.last_day(F.lit(ref))))
+    rows = owed_makeups(attendance).where(F.col("date").between(F.lit(first), F.last_day(F.lit(ref))))
     if viewer.is_manager:
         rows = rows.where(F.lit(False))
     pats = patients.where(F.col("profissional_id") == F.lit(viewer.user_id).cast("bigint")).select(
@@ -129,7 +129,7 @@ def makeup_backlog(patients: DataFrame, attendance: DataFrame, as_of: str | dt.d
                    viewer: Viewer) -> DataFrame:
     """Per patient with make-ups owed as of a date: how many, the oldest and its age in days."""
     day = as_date(as_of)
-    owed = _pending(attendance).where(F.col("date") <= F.lit(day)).groupBy("patient_id").agg(
+    owed = owed_makeups(attendance).where(F.col("date") <= F.lit(day)).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("pending"), F.min("date").alias("oldest"))
     pats = scope_patients(patients, viewer).select(F.col("id").alias("patient_id"), "profissional_id")
     return owed.join(pats, "patient_id", "inner").select(
