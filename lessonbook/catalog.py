@@ -85,4 +85,5 @@ JOBS = {
     "build_lesson_mart": books.build_lesson_mart,
     "close_month": books.close_month,
     "plan_history": books.plan_history,
+    "compact_recorded_presences": streams.compact_recorded_presences,
 }
