@@ -21,6 +21,12 @@ def moment(as_of: dt.datetime) -> Column:
     return F.lit(as_of.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
+def instant(as_of: dt.datetime) -> Column:
+    """``as_of`` as a point in time; without a zone it is UTC, whatever the process time zone."""
+    aware = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    return F.lit(aware.isoformat()).cast("timestamp")
+
+
 def settle_frame(df: DataFrame) -> DataFrame:
     """Write a small decision frame to the shared checkpoint folder and continue from the copy.
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
-from lessonbook.operators.changes.common import exists_flag, field, first_label, keep_extreme, largest_id, outcomes
+from lessonbook.operators.changes.common import (
+    exists_flag, field, first_label, instant, keep_extreme, largest_id, outcomes,
+)
 
 # Device name given to a credential registered without one.
 DEFAULT_DEVICE = "Dispositivo"
@@ -49,7 +51,7 @@ def apply_credential_changes(requests: DataFrame, patients: DataFrame, credentia
         (F.lit(base) + F.col("seq")).alias("id"), "patient_id", "credential_id", F.lit(0).alias("counter"),
         F.when(F.coalesce(F.col("device_name"), F.lit("")) == "", F.lit(DEFAULT_DEVICE))
         .otherwise(F.col("device_name")).alias("device_name"),
-        F.lit(f"{as_of.isoformat()}Z").cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("last_used_at"))
+        instant(as_of).alias("created_at"), F.lit(None).cast("timestamp").alias("last_used_at"))
     table = kept.select(*CREDENTIAL_COLUMNS).unionByName(new.select(*CREDENTIAL_COLUMNS))
     labelled = checked.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label(

@@ -191,6 +191,10 @@ def test_credentials_delete_then_register(spark):
     rows = by_key(new, "credential_id")
     assert rows["cred-a"]["patient_id"] == 2 and rows["cred-a"]["device_name"] == "Dispositivo"
     assert rows["cred-a"]["counter"] == 0
+    # A time with a zone is the same instant as its UTC time without one.
+    zoned = AS_OF.replace(tzinfo=dt.timezone.utc).astimezone(dt.timezone(dt.timedelta(hours=-3)))
+    again, _ = credentials.apply_credential_changes(log, _patients(spark), stored, zoned)
+    assert by_key(again, "credential_id")["cred-a"]["created_at"] == rows["cred-a"]["created_at"]
 
 
 def test_evolution_insert_update_patch(spark):
