@@ -93,6 +93,25 @@ def test_quality_is_learnt_from_form_and_held_out_rows_agree(spark):
     assert {r["score"] for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_is_learnt_from_words_of_the_same_shape(spark):
+    # Invented texts that differ in a few words only.
+    draw = random.Random(12)
+    texts = []
+    for k in range(240):
+        own = ["casino", "jackpot", "winner"] if k % 2 else ["harvest", "library", "river"]
+        texts.append((k, " ".join(draw.choices(own, k=12) + draw.choices(["the", "and", "with", "from", "over"], k=28))))
+    labels = spark.createDataFrame([(k, 1 - k % 2, 0) for k in range(160)], "doc_id long, quality int, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(documents(spark, texts), labels).collect()}
+    assert all((scores[k] >= 0.5) == (k % 2 == 0) for k in range(240))
+
+
+def test_word_vectors_come_from_all_documents(spark):
+    sums = quality.neighbour_sums(documents(spark, [(1, "One two."), (2, "two three"), (3, None), (4, "")]).repartition(3))
+    index = quality.index_vectors(quality.WORDS)
+    one, two, three = quality.word_numbers("one two three")
+    assert (sums[two] == 2 * (index[one] + index[three])).all() and (sums[one] == 2 * index[two]).all()
+
+
 def test_every_source_keeps_its_share_to_within_a_block(spark):
     given = mixing.share_slots({"a": 5, "b": 3, "c": 1.5, None: 0.5}, 200)
     assert sum(given.values()) == 200
