@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from lessonbook.sources.sinks import publish
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
-                   re.DOTALL)
+#: Scripts and the like are one token up to their own end tag, for a ``<`` in them starts no tag.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|textarea|title)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
+    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
+    |<[!?][^>]*>|[^<]+|<""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements whose content is not text for readers.
 UNREAD = {"script", "style", "noscript", "template", "textarea", "select", "option", "button", "iframe", "svg", "object",
@@ -66,7 +69,9 @@ def read_blocks(html: str | None) -> list[tuple[str, str]]:
         text.clear()
 
     for token in TOKEN.finditer(html or ""):
-        closing, tag, attributes = token.groups()
+        raw, closing, tag, attributes = token.groups()
+        if raw:
+            continue
         tag = (tag or "").lower()
         if unread:
             unread = "" if closing and tag == unread else unread

@@ -68,6 +68,13 @@ def test_main_text_leaves_out_all_around_the_article(spark):
     assert wrappers.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_a_script_ends_at_its_own_end_tag():
+    page = "<body><SCRIPT async>for(i=0;i<n;i++)f(i)</Script ><title>a<b</title><article><p>All of it</p></article>%s</body>"
+    for last in ("", "<style>p<a{}", "<script src='x.js'/>"):
+        assert wrappers.main_text(page % last, None) == "All of it"
+    assert wrappers.main_text("<script src='x.js'/><p>One</p><scripted>two", None) == "One\ntwo"
+
+
 def test_wrappers_fold_repeats_and_mark_options():
     one = wrappers.wrapper_of([("nav", "menu"), ("main", "a"), ("main", "b"), ("main", "c")])
     both = wrappers.align(one, wrappers.wrapper_of([("nav", "menu"), ("div", "extra"), ("main", "d")]))
