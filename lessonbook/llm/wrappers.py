@@ -37,6 +37,10 @@ PARTS = {"html", "body", "article", "main", "section", "div", "nav", "aside", "h
          "dl", "table", "figure", "blockquote", "dialog", "menu", "details", "fieldset"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "figcaption", "pre",
           "hr", "summary", "address", "legend", "head"}
+#: Elements that lay out a page; all others, lists and tables too, belong to the text beside them.
+LAYOUT = {"html", "body", "div"}
+#: Elements that hold a whole page or article, whose names only tell what else is there.
+WHOLE = {"html", "body", "main", "article"}
 #: Elements and names (of a class, id or role) that never hold main text.
 ASIDE = {"nav", "aside", "footer", "form", "dialog", "menu"}
 NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
@@ -52,7 +56,8 @@ def _name(tag: str, attributes: str) -> str:
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         words |= {"hidden"} if name.lower() in ("hidden", "aria-hidden") and value in ("", "true", "hidden") else set()
-        words |= NAMES & set(re.split(r"[^a-z0-9]+", value)) if name.lower() in ("class", "id", "role") else set()
+        if tag not in WHOLE and name.lower() in ("class", "id", "role"):
+            words |= NAMES & set(re.split(r"[^a-z0-9]+", value))
     return f"~{tag}" if words else tag
 
 
@@ -126,7 +131,10 @@ def align(one: list[list], other: list[list]) -> list[list]:
 
 
 def text_regions(wrapper: list[list]) -> list[str]:
-    """Paths that hold the main text: articles with slots, else the innermost part with most of the slots' text."""
+    """Paths that hold the main text: articles with slots, else the part of the layout with most of the slots' text.
+
+    A part with text of its own is not narrowed further, as what it holds belongs together.
+    """
     items = [x for x in wrapper if "~" not in x[0]]
     items = [x for x in items if x[1] is None] or items
     regions = set()
@@ -137,16 +145,17 @@ def text_regions(wrapper: list[list]) -> list[str]:
     if regions or not items:
         return sorted(regions)
     total, region = sum(x[4] for x in items), ""
-    while True:
+    while all(path != region for path, *_ in items):
         weights: dict[str, int] = {}
         for path, _, _, _, size in items:
-            if path != region and (not region or path.startswith(region + "/")):
+            if not region or path.startswith(region + "/"):
                 below = "/".join(path.split("/")[:region.count("/") + 2 if region else 1])
                 weights[below] = weights.get(below, 0) + size
-        best = max(weights, key=weights.get, default="")
-        if not best or 2 * weights[best] <= total:
-            return [region]
+        best = max(weights, key=weights.get)
+        if 2 * weights[best] <= total or best.split("/")[-1] not in LAYOUT:
+            break
         region = best
+    return [region]
 
 
 def main_text(html: str | None, regions: list[str] | None) -> str:

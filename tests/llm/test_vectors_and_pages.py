@@ -75,6 +75,24 @@ def test_a_script_ends_at_its_own_end_tag():
     assert wrappers.main_text("<script src='x.js'/><p>One</p><scripted>two", None) == "One\ntwo"
 
 
+def test_lists_and_tables_stay_with_the_text_beside_them():
+    steps = "<li>Take a large bowl<li>Stir for ten minutes"
+    for part in ("<ul>%s</ul>", "<table><tr><td>%s</table>", "<section>%s</section>", "<div>%s</div>"):
+        page = "<body><div>Menu</div><div><div><p>Intro</p>" + part % steps + "</div></div></body>"
+        other = page.replace("Intro", "Preface").replace("bowl", "pan")
+        host = wrappers.align(*[wrappers.wrapper_of(wrappers.read_blocks(html)) for html in (page, other)])
+        text = wrappers.main_text(page, wrappers.text_regions(host))
+        assert text.split("Menu\n")[-1].startswith("Intro\nTake a large bowl") and text.endswith("ten minutes")
+    apart = "<body><div><div><p>Intro</p></div><ul>" + steps + "</ul></div></body>"
+    assert wrappers.main_text(apart, None).startswith("Intro\nTake")
+
+
+def test_names_of_whole_pages_and_articles_do_not_hide_them():
+    page = "<body class='has-sidebar'><article class='post comments-open'><p>Text</p><div class='comments'>No</div></article>"
+    assert wrappers.main_text(page, None) == "Text"
+    assert wrappers.main_text("<body class='has-sidebar'><p>Text</p></body>", None) == "Text"
+
+
 def test_wrappers_fold_repeats_and_mark_options():
     one = wrappers.wrapper_of([("nav", "menu"), ("main", "a"), ("main", "b"), ("main", "c")])
     both = wrappers.align(one, wrappers.wrapper_of([("nav", "menu"), ("div", "extra"), ("main", "d")]))
