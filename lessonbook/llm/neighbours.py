@@ -5,7 +5,8 @@ every projection into cells of one width; the cells together name a bucket. A
 query looks into its own bucket and into those next to it, in the order in
 which they are likely to hold its neighbours: the nearer the query lies to the
 borders that must be crossed, the sooner. The candidates of all tables are
-ranked by their exact distance.
+ranked by their exact distance. A query that meets fewer than it asks for, as
+one far from all others may, is compared with every row.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.llm.batches import deal_groups, whole_groups
 from lessonbook.llm.vectors import comparable
+from lessonbook.sources.sinks import publish
 
 
 class Tables(NamedTuple):
@@ -62,7 +64,8 @@ def likely_steps(place: np.ndarray, probes: int) -> np.ndarray:
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensions: int = 64, tables: int = 6,
-                       hashes: int = 10, width: float = 3.0, probes: int = 100, bucket_size: int = 10_000) -> DataFrame:
+                       hashes: int = 10, width: float = 3.0, probes: int = 100, bucket_size: int = 10_000,
+                       block: int = 1000) -> DataFrame:
     """The ``k`` nearest found of ``rows`` for each of ``queries`` (both vec_id, embedding).
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in
@@ -74,7 +77,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
     ``width`` is the size of a cell in typical vector lengths (root mean square).
     Of equal vectors only the k + 1 smallest ids can be among the nearest, so
     the index holds no more of them; buckets of over ``bucket_size`` rows are
-    dealt into parts that every query of the bucket visits.
+    dealt into parts that every query of the bucket visits. Queries left with
+    fewer than ``k`` are compared with all rows, ``block`` of them at a time.
     """
     known = make_tables(dimensions, tables, hashes)
 
@@ -128,8 +132,23 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     held = usable(rows).distinct().withColumn("_copy", copies).where(F.col("_copy") <= k + 1).drop("_copy")
     entries = held.mapInPandas(index, entry).unionAll(usable(queries).mapInPandas(probe, entry))
-    dealt = deal_groups(entries, ["table", "bucket"], "vec_id", bucket_size, F.col("asks"))
-    found = dealt.mapInPandas(rank, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def nearest(asked: DataFrame) -> DataFrame:
+        dealt = deal_groups(asked, ["table", "bucket"], "vec_id", bucket_size, F.col("asks"))
+        found = dealt.mapInPandas(rank, "query_id long, vec_id long, score double")
+        best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return best.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    first = publish(rows.sparkSession, nearest(entries), "neighbours", "probed")
+    served = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = usable(queries).join(served, "vec_id", "left_anti")
+    blocks = -(-short.count() // block)
+    if not blocks:
+        return first
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("long")
+    whole = [frame.select("vec_id", "vector", bucket.alias("bucket"), F.lit(0).alias("table"), F.lit(asks).alias("asks"))
+             for frame, bucket, asks in ((held, every, False), (short, own, True))]
+    return first.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(
+        nearest(whole[0].unionByName(whole[1])))

@@ -50,6 +50,18 @@ def test_nearest_neighbours_are_exact_distances_with_high_recall(spark):
     assert hits >= 0.9 * 150
 
 
+def test_far_queries_and_small_tables_get_all_their_neighbours(spark):
+    x = vectors()
+    x[:40] *= 30
+    rows = spark.createDataFrame([(k, x[k].astype(np.float32).tolist(), 0) for k in range(300)], VECTORS)
+    x = x.astype(np.float32).astype(float)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id < 40"), 5, 16, bucket_size=100, block=15).toPandas()
+    assert (found.groupby("query_id").size() == 5).all() and found["query_id"].nunique() == 40
+    few = neighbours.nearest_neighbours(rows.where("vec_id % 50 = 0"), rows.where("vec_id = 0"), 10, 16).toPandas()
+    apart = {k: np.sqrt(((x[k] - x[0]) ** 2).sum()) for k in range(50, 300, 50)}
+    assert few.sort_values("rank")["vec_id"].tolist() == sorted(apart, key=apart.get)
+
+
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>T</title><style>p{}</style></head><body>
 <div class="cookie-notice">We use cookies</div><nav><ul><li>Home<li>About</ul></nav>%s
 <aside>More</aside><div id="comments"><p>Nice!</p></div><footer>(c)</footer></body></html>"""
