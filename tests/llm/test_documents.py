@@ -190,6 +190,22 @@ def test_personal_data_agrees_with_patterns():
     assert len(pii.find_spans("1" * 100_000 + "a" * 100_000)) == 0
 
 
+@pytest.mark.parametrize(("text", "number"), [
+    # Invented numbers, and IBANs from public examples.
+    ("IBAN: DE89 3704 0044 0532 0130 00 and more", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN DE89370400440532013000.", "DE89370400440532013000"),
+    ("iban = 'GB82 WEST 1234 5698 7654 32'", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", None),
+    ("IBAN: DE89 3704 0044 0532 0130", None),
+    ("SSN 123-45-6789", "123-45-6789"), ("userSsn: 123456789", "123456789"), ("SSN 000-45-6789", None),
+    ("account number: 1234 5678 90 is closed", "1234 5678 90"), ("Account Number 12345678", "12345678"),
+    ("account number = AB/12-345/x9", "AB/12-345/x9"), ("passport no. X1234567", "X1234567"),
+    ("Passport C01X00T47 was lost", "C01X00T47"), ("a passport is needed in 2025", None), ("lessness 123456789", None),
+    ("classnotes 123-45-6789", None)])
+def test_numbers_after_their_cues(text, number):
+    assert [text[start:end] for kind, start, end in pii.find_spans(text) if kind == "secret"] == [number] * bool(number)
+
+
 def test_masking_replaces_spans_and_cues(spark):
     # An invented token and login.
     text = 'write to x.y@mail.example, token = "0a1b2c3d4e5f", https://joe:pass1@host.example/'
