@@ -35,11 +35,15 @@ def triples(text: str | None) -> np.ndarray:
 
 
 def learn_letters(labelled: DataFrame, most_rows: int = 2000) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each triple in them, from at most ``most_rows`` rows of text and lang."""
+    """Languages and the log-probability of each triple in them, from ``labelled`` (text, lang).
+
+    Every language in it counts, each with at most ``most_rows`` of its rows.
+    """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
         "lang", "text", F.xxhash64("text", "lang").alias("row"))
-    # Hashes are chosen first, so that only the sample's texts move; of equal rows one is read.
-    chosen = known.select("row").distinct().orderBy("row").limit(most_rows)
+    # Hashes are chosen first, one of each share of a language's rows, so that only the sample's texts move;
+    # of equal rows one is read.
+    chosen = known.groupBy("lang", F.pmod("row", F.lit(most_rows))).agg(F.min("row").alias("row")).select("row")
     sample = known.join(F.broadcast(chosen), "row").dropDuplicates(["row"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +72,7 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, most_rows: int = 2
     """``pages`` (page_id, url, html) with ``lang`` and its ``probability``.
 
     ``labelled`` (text, lang) names the languages to tell apart; at most
-    ``most_rows`` of its rows, chosen by hash, teach their letters. Triples in a text are
+    ``most_rows`` rows of each, chosen by hash, teach its letters. Triples in a text are
     not independent, so together they count as ``trust`` of them. Each prior counts as ``smoothing`` pages of the
     wider group. A page without text, url or html is judged by what is left,
     in the end by the languages of all pages. Without labelled rows the result is null.

@@ -125,3 +125,9 @@ def test_language_comes_from_text_and_else_from_other_signs(spark):
     assert [found[k] for k in range(12)] == ["en"] * 5 + ["de"] * 7 and found[12] in ("en", "de")
     none = languages.identify_languages(spark.createDataFrame(pages, PAGES), labelled.limit(0))
     assert {r["lang"] for r in none.collect()} == {None}
+
+
+def test_a_rare_language_is_known_from_one_document(spark):
+    rows = [(f"the cat and the dog went through night {k}", "en") for k in range(300)] + [("der hund und die katze", "de")]
+    langs, letters = languages.learn_letters(spark.createDataFrame(rows, "text string, lang string"), most_rows=5)
+    assert langs == ["de", "en"] and letters.shape == (2, languages.TRIPLES)
