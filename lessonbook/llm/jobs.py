@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonbook.llm import languages, mixing, neighbours, packing, pii, pivots, quality, simhash, substrings, wrappers
+from lessonbook.llm import (
+    alignment, languages, mixing, neighbours, packing, pii, pivots, quality, repair, simhash, substrings,
+    toxicity, wrappers,
+)
+from lessonbook.sources.sinks import publish
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -80,3 +84,26 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """Main text of every page."""
     found = wrappers.extract_main_text(read(spark, location, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, weighed by how common each pair of ids is."""
+    aligned = alignment.align_tokens(read(spark, location, "documents"), tokenizers)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair, and a checksum of the repaired turns."""
+    found = publish(turns.sparkSession, repair.audit_conversations(turns), "repair", "audits")
+    sums = repair.checksum_conversations(repair.repair_conversations(turns, found))
+    return found.join(sums.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        *found.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, by checksum, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = toxicity.score_toxicity(read(spark, location, "documents"), read(spark, location, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

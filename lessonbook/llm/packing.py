@@ -12,48 +12,35 @@ Smaller pieces follow from the longest on, each into the tightest gap.
 
 from __future__ import annotations
 
-import base64
-import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonbook.llm.encoders import ByteEncoder
 from lessonbook.sources.sinks import publish
 
-#: The split pattern of byte_bpe_50k.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-
-
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    words = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=words, special_tokens=SPECIAL)
-
 
 def token_pieces(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
     """Each document's tokens and the closing id 0, cut where they exceed ``capacity``.
 
     Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit,
     as a file of tokens holds them). All pieces of a cut document but the first
-    are full. ``tokenizers`` is the folder with byte_bpe_50k.tiktoken, whose ids
-    equal those of byte_bpe_50k.json and come several times faster; it defaults
-    to TOKENIZER_DIR. A null or empty text gives the closing id alone.
+    are full. ``tokenizers`` is the folder with the files of byte_bpe_50k; it
+    defaults to TOKENIZER_DIR. A null or empty text gives the closing id alone.
     """
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(ByteEncoder.files(tokenizers))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
+        encoder = ByteEncoder(files.value, special=True)
         for frame in frames:
             rows = []
             for doc, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(encoder.encode(text or ""), 0).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity \
                     else [0, len(ids)]
                 rows += [(doc, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
