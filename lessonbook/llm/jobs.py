@@ -73,11 +73,15 @@ def page_languages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def without_repeated_strings(spark: SparkSession, location: str) -> DataFrame:
-    """How much of each document is left without strings of 400 bytes that occur elsewhere."""
+    """How much of each document is left without strings of 400 bytes that occur elsewhere, and what it reads.
+
+    A cut may part the bytes of a character; ``text`` has a replacement character there.
+    """
     cut = substrings.remove_repeats(read(spark, location, "documents"), length=400)
     kept = F.octet_length("kept")
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, location: str) -> DataFrame:

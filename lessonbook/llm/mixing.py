@@ -13,9 +13,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessonbook.sources.sinks import publish
+
 
 def share_slots(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
     """Whole slots per source, at least one each, closest to its share of the weights."""
@@ -53,6 +55,9 @@ def plan_round(given: Mapping[str | None, int]) -> list[tuple[str | None, int, i
     return plan
 
 
+PLACE = ["block", "pass", "release", "deadline", "slot"]
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, smoothing: float = 0.9,
                 slots: int = 1000, rows_per_block: int = 1000) -> DataFrame:
     """``docs`` in the mix: each row with ``block``, ``pass``, ``release``, ``deadline`` and ``slot``.
@@ -63,45 +68,63 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     ``smoothing``. No row is left out: the mix ends when every source has been
     read once, and sources that end earlier start again, which ``pass`` counts
     from 0. Blocks hold about ``rows_per_block`` rows (fewer in small tables, so
-    that the rarest source still fills its slots), dealt by a hash of the row.
+    that every planned source fills its slots), dealt by a hash of the row. Those of
+    a source with fewer rows are smaller and come more often.
 
     A null source is a source like any other; repeated rows stay and share a
-    block; an empty table gives an empty result. The sources are planned on the
-    driver and must fit ``slots`` (at least one slot each), which are raised to
-    four per source when there are more.
+    block; an empty table gives an empty result. Columns of ``docs`` named like
+    the new ones are replaced. The driver sees only sources with a share of a
+    slot or more, of which there are at most ``slots``.
     """
     spark = docs.sparkSession
-    rows = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
-    chosen = {s: weights.get(s, 0) if weights else n ** smoothing for s, n in rows.items()}
-    if missing := [s for s, w in chosen.items() if not w > 0]:
-        raise ValueError(f"no weight above 0 for sources {missing[:5]}")
-    given = share_slots(chosen, max(slots, 4 * len(rows))) if rows else {}
-    total = sum(given.values())
-    # A round takes given[s] blocks of each source; all blocks hold the same number of rows.
-    size = min([rows_per_block, *(max(1, n // given[s]) for s, n in rows.items())])
-    blocks = {s: max(1, round(n / size)) for s, n in rows.items()}
+    docs = docs.drop(*PLACE)
+    sources = docs.groupBy("source").agg(F.count("*").alias("_rows"))
+    if weights:
+        named = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "_name string, _weight double")
+        sources = sources.join(named, F.col("source").eqNullSafe(F.col("_name")), "left").drop("_name")
+    else:
+        sources = sources.withColumn("_weight", F.col("_rows") ** F.lit(smoothing))
+    sources = publish(spark, sources, "mixing", "sources")
+    if missing := [r["source"] for r in sources.where("not coalesce(_weight > 0, false)").limit(5).collect()]:
+        raise ValueError(f"no weight above 0 for sources {missing}")
+    total = sources.agg(F.sum("_weight")).first()[0] or 1.0
+    planned = F.col("_weight") * slots >= total
+    rows = {r["source"]: r for r in sources.where(planned).collect()}
+    given = share_slots({s: r["_weight"] for s, r in rows.items()}, slots) if rows else {}
+    # A round takes given[s] blocks of each planned source; all these blocks hold the same number of rows.
+    size = min([rows_per_block, *(max(1, r["_rows"] // given[s]) for s, r in rows.items())])
+    blocks = {s: max(1, round(r["_rows"] / size)) for s, r in rows.items()}
     turns = plan_round(given)
     slot_of = {(source, turn): slot for source, turn, _, _, slot in turns}
+
+    own = F.greatest(F.lit(1), F.round(F.col("_rows") / size)).cast("long")
+    # Blocks per slot, so that the rows read per slot have the source's share.
+    rate = F.col("_weight") / total * size / F.least("_rows", F.lit(size))
+    rare = sources.where(~planned).select(F.col("source").alias("_source"), own.alias("_blocks"), rate.alias("_rate"))
     # The mix ends with the slot in which the last source has been read once.
-    end = max(((blocks[s] - 1) // given[s] * total + slot_of[s, (blocks[s] - 1) % given[s]] for s in rows), default=0)
-    read = {s: end // total * given[s] + sum(slot_of[s, k] <= end % total for k in range(given[s])) for s in rows}
-    plan = spark.createDataFrame(
-        [(source, turn, release, deadline, slot) for source, turn, release, deadline, slot in turns],
-        "source string, turn long, release long, deadline long, slot long")
-    plan = plan.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("turn", "release", "deadline", "slot")))
-                                      .alias("_turns"))
-    sizes = spark.createDataFrame([(s, blocks[s], given[s], read[s]) for s in rows],
-                                  "source string, _blocks long, _given long, _read long")
-    known = F.broadcast(plan.join(sizes, plan["source"].eqNullSafe(sizes["source"])).select(
-        plan["source"].alias("_source"), "_turns", "_blocks", "_given", "_read"))
-    block = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.col("_blocks"))
-    placed = docs.join(known, F.col("source").eqNullSafe(F.col("_source"))).withColumn("block", block)
-    # The k-th reading of block b is the source's turn number b + k * blocks.
-    readings = F.sequence("block", F.col("_read") - 1, F.col("_blocks"))
-    placed = placed.withColumn("_turn", F.explode(readings))
-    turn = F.col("_turns")[F.pmod("_turn", "_given").cast("int")]
-    first = F.floor(F.col("_turn") / F.col("_given")) * total
-    return placed.select(
-        *[F.col(f"`{c}`") for c in docs.columns], "block", F.floor(F.col("_turn") / F.col("_blocks")).alias("pass"),
-        (first + turn["release"]).alias("release"), (first + turn["deadline"]).alias("deadline"),
-        (first + turn["slot"]).alias("slot"))
+    ends = [(blocks[s] - 1) // given[s] * slots + slot_of[s, (blocks[s] - 1) % given[s]] for s in rows]
+    end = max([*ends, rare.agg(F.max(F.floor((F.col("_blocks") - 1) / F.col("_rate")))).first()[0] or 0])
+    read = {s: end // slots * given[s] + sum(slot_of[s, k] <= end % slots for k in range(given[s])) for s in rows}
+
+    places: dict[str | None, list] = {s: [] for s in rows}
+    for source, _, *place in sorted(turns, key=lambda t: t[1]):
+        places[source].append(tuple(place))
+    known = F.broadcast(spark.createDataFrame(
+        [(s, places[s], blocks[s], given[s], read[s]) for s in rows],
+        "_source string, _turns array<struct<release:long,deadline:long,slot:long>>, _blocks long, _given long, _read long"))
+    same = F.col("source").eqNullSafe(F.col("_source"))
+
+    def place(found: DataFrame, turns_read: Column, *times: Column) -> DataFrame:
+        """Each row at every reading of its block: the k-th reading of block b is turn b + k * blocks."""
+        block = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), F.col("_blocks"))
+        readings = F.sequence("block", F.greatest("block", turns_read - 1), F.col("_blocks"))
+        return found.withColumn("block", block).withColumn("_turn", F.explode(readings)).select(
+            *[F.col(f"`{c}`") for c in docs.columns], "block", F.floor(F.col("_turn") / F.col("_blocks")).alias("pass"),
+            *[time.cast("long").alias(name) for name, time in zip(PLACE[2:], times)])
+
+    turn, first = F.col("_turns")[F.pmod("_turn", "_given").cast("int")], F.floor(F.col("_turn") / F.col("_given")) * slots
+    common = place(docs.join(known, same), F.col("_read"), *[first + turn[name] for name in PLACE[2:]])
+    release = F.floor(F.col("_turn") / F.col("_rate"))
+    return common.unionByName(place(
+        docs.join(known, same, "left_anti").join(rare, same), F.ceil((end + 1) * F.col("_rate")), release,
+        F.ceil((F.col("_turn") + 1) / F.col("_rate")), release))

@@ -121,9 +121,14 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
                 for query, y in zip(ids[asks], x[asks]):
                     apart = np.sqrt(((held - y) ** 2).sum(axis=1))
                     apart[names == query] = np.inf
-                    last = np.partition(apart, k - 1)[k - 1] if len(apart) > k else np.inf
-                    near = np.flatnonzero((apart <= last) & (apart < np.inf))
-                    near = near[np.lexsort((names[near], apart[near]))[:2 * k]]
+                    near, many = np.zeros(0, np.int64), k
+                    while len(near) < k and many < 4 * len(apart):
+                        last = np.partition(apart, many - 1)[many - 1] if len(apart) > many else np.inf
+                        near = np.flatnonzero((apart <= last) & (apart < np.inf))
+                        near = near[np.lexsort((names[near], apart[near]))]
+                        # An id counts once, at its nearest vector; where that leaves too few, look further.
+                        near = near[np.sort(np.unique(names[near], return_index=True)[1])[:k]]
+                        many *= 4
                     found.append(pd.DataFrame({"query_id": query, "vec_id": names[near], "score": apart[near]}))
             if found:
                 yield pd.concat(found)

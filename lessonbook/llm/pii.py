@@ -97,7 +97,7 @@ def _numbers(text: str, start: int, end: int) -> list[tuple[int, str, int]]:
         for k in range(0, len(parts) - 3, 4):
             four = parts[k:k + 4]
             size = len(".".join(four))
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
+            if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in four):
                 spans.append((at, "ip", at + size))
             at += size + 1
     for run in CARD.finditer(text, start, end):

@@ -190,12 +190,13 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most
     return (fit(np.array([r["x"] for r in rows]), y, words, shapes) if len(set(y)) == 2 else None), prior
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_rows: int = 4000) -> DataFrame:
-    """``docs`` with ``score``, the probability that a document is of good quality, from its text alone.
+def score_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_rows: int = 4000,
+                  column: str = "score") -> DataFrame:
+    """``docs`` with a ``column``, which replaces one of that name: the probability that a document is of good quality, from its text alone.
 
     Every row is scored over its whole text; null and empty texts are scored as
     texts without words. ``train`` says which labels count.
     """
     model, prior = train(docs, labels, usable, most_rows)
     score = F.udf(lambda text: score_text(text, model, prior), "double", useArrow=True)
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from lessonbook.sources.sinks import publish
 
-#: Scripts and the like are one token up to their own end tag, for a ``<`` in them starts no tag.
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|textarea|title)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
-    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?][^>]*>|[^<]+|<""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
+#: Elements whose content is no markup: a ``<`` in them starts no tag, and only their own end tag ends them.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title")}
+TAG = re.compile(r"</?([A-Za-z][^\s/>]*)")
+#: The rest of a tag, in which a quoted ``>`` does not end it.
+REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements whose content is not text for readers.
 UNREAD = {"script", "style", "noscript", "template", "textarea", "select", "option", "button", "iframe", "svg", "object",
@@ -61,6 +61,46 @@ def _name(tag: str, attributes: str) -> str:
     return f"~{tag}" if words else tag
 
 
+def read_tags(html: str) -> Iterator[tuple[str, str, str]]:
+    """(text before it, tag in lower case, rest of the tag) for every tag in order; end tags start with ``/``.
+
+    Comments and raw elements are passed over. Each part of the page is read
+    once: after the last ``>`` all is text, and once a tag's quotes stay open, tags
+    end at the next ``>``.
+    """
+    start, at, last, quotes, text = 0, html.find("<"), html.rfind(">"), True, []
+    while 0 <= at:
+        tag = TAG.match(html, at)
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            end = len(html) if end < 0 else end + 3
+        elif at > last:
+            break
+        elif html.startswith(("<!", "<?"), at):
+            end = html.find(">", at) + 1
+        elif not tag:
+            at = html.find("<", at + 1)
+            continue
+        else:
+            rest = REST.match(html, tag.end()) if quotes else None
+            quotes = rest is not None
+            end = rest.end() if rest else html.find(">", at) + 1
+        text.append(html[start:at])
+        start = end
+        if tag and not html.startswith("<!", at):
+            name, attributes = tag[1].lower(), html[tag.end():end - 1]
+            if html[at + 1] == "/":
+                name = f"/{name}"
+            elif name in RAW and not attributes.endswith("/"):
+                close = RAW[name].search(html, end)
+                start, name = close.end() if close else len(html), ""
+            if name:
+                yield "".join(text), name, attributes
+                text = []
+        at = html.find("<", start)
+    yield "".join([*text, html[start:]]), "", ""
+
+
 def read_blocks(html: str | None) -> list[tuple[str, str]]:
     """(path, text) of every text block in page order; a header outside an article counts as aside."""
     blocks: list[tuple[str, str]] = []
@@ -73,16 +113,12 @@ def read_blocks(html: str | None) -> list[tuple[str, str]]:
             blocks.append(("/".join(inside), words))
         text.clear()
 
-    for token in TOKEN.finditer(html or ""):
-        raw, closing, tag, attributes = token.groups()
-        if raw:
-            continue
-        tag = (tag or "").lower()
+    for before, name, attributes in read_tags(html or ""):
+        if not unread:
+            text.append(unescape(before))
+        closing, tag = name.startswith("/"), name.lstrip("/")
         if unread:
             unread = "" if closing and tag == unread else unread
-        elif not tag:
-            if not token[0].startswith(("<!", "<?")):
-                text.append(unescape(token[0]))
         elif tag in UNREAD:
             unread = "" if closing or attributes.endswith("/") else tag
         elif tag in PARTS:

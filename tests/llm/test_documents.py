@@ -130,6 +130,18 @@ def test_the_mix_reads_every_row_and_repeats_scarce_sources(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_is_read_no_more_than_its_share(spark):
+    docs = spark.range(100_001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "rare").otherwise("big").alias("source"),
+                                       F.lit(3).alias("slot"), F.lit("x").alias("block"))
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == ["doc_id", "source", *mixing.PLACE]
+    assert 1 <= mixed.where("source = 'rare'").count() <= 4
+    assert mixed.where("release > slot or slot >= deadline").count() == 0
+    assert mixed.where("source = 'big'").count() < 105_000
+    many = mixing.mix_sources(spark.range(5_000).select(F.col("id").cast("string").alias("source")), slots=100)
+    assert many.select("source").distinct().count() == 5_000
+
+
 def test_bins_are_full_and_few():
     draw = random.Random(6)
     for _ in range(50):
@@ -188,6 +200,7 @@ def test_personal_data_agrees_with_patterns():
         assert [s for s in pii.find_spans(text) if s[0] in pii.BASE_KINDS] == plain_spans(text)
     assert pii.find_spans(None) == []
     assert len(pii.find_spans("1" * 100_000 + "a" * 100_000)) == 0
+    assert pii.find_spans("0" * 5_000 + "1.2.3.4") == [("ip", 0, 5_007)]
 
 
 @pytest.mark.parametrize(("text", "number"), [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from lessonbook.llm import languages, neighbours, pivots, wrappers
@@ -67,6 +69,20 @@ PAGE = """<!DOCTYPE html><html lang="en"><head><title>T</title><style>p{}</style
 <aside>More</aside><div id="comments"><p>Nice!</p></div><footer>(c)</footer></body></html>"""
 
 
+def test_an_id_on_many_vectors_is_one_neighbour(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(81, 16)) * 0.1 + 1
+    ids = np.array([0] + [5] * 30 + list(range(100, 150)))
+    x[1:31] = x[0] + draw.normal(size=(30, 16)) * 0.001
+    x = x.astype(np.float32).astype(float)
+    rows = spark.createDataFrame([(int(i), v.tolist(), 0) for i, v in zip(ids, x)], VECTORS)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 0"), 10, 16).toPandas().sort_values("rank")
+    nearest = {}
+    for i, apart in zip(ids[1:].tolist(), np.sqrt(((x[1:] - x[0]) ** 2).sum(axis=1))):
+        nearest[i] = min(apart, nearest.get(i, np.inf))
+    assert found["vec_id"].tolist() == sorted(nearest, key=nearest.get)[:10]
+
+
 def test_main_text_leaves_out_all_around_the_article(spark):
     article = PAGE % ("<article><header><h1>A &amp; B</h1></header><script>x='<p>no</p>'</script><p>One\n two<p>Three"
                       "<form>Sign up</form></article>")
@@ -87,6 +103,23 @@ def test_a_script_ends_at_its_own_end_tag():
     assert wrappers.main_text("<script src='x.js'/><p>One</p><scripted>two", None) == "One\ntwo"
 
 
+def test_long_pages_are_read_once():
+    for page in ("i<n " * 250_000, 'i<n "' * 200_000 + ">", "<!--" * 250_000, "<p title='" * 100_000):
+        start = time.perf_counter()
+        wrappers.read_blocks(page)
+        assert time.perf_counter() - start < 1
+
+
+def test_the_host_tells_where_the_article_is(spark):
+    # On one page the list of links is longer than the article; the other pages show which of the two changes.
+    links = "<section>" + " ".join(f"Invented link {k}." for k in range(30)) + "</section>"
+    pages = [(k, "https://host.example/x", f"<body>{links}<div><p>Story {k}. {'Words of it. ' * (1 if k == 1 else 90)}</p></div></body>")
+             for k in range(1, 9)]
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert found[1] == "Story 1. Words of it."
+    assert "Invented link" in wrappers.main_text(pages[0][2], None)
+
+
 def test_lists_and_tables_stay_with_the_text_beside_them():
     steps = "<li>Take a large bowl<li>Stir for ten minutes"
     for part in ("<ul>%s</ul>", "<table><tr><td>%s</table>", "<section>%s</section>", "<div>%s</div>"):
