@@ -18,7 +18,8 @@ from lessonbook.sources.sinks import publish
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return quality.score_quality(docs, read(spark, location, "labels")).where("score >= 0.5").drop("score")
+    scored = quality.score_quality(docs, read(spark, location, "labels"), column="_quality")
+    return scored.where("_quality >= 0.5").drop("_quality")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -32,8 +33,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Bring the sources to their target shares; documents of scarce sources are read more than once."""
-    return mixing.mix_sources(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Put the documents in an order that holds the sources to their target shares; scarce ones are read more than once.
+
+    Columns of the documents that are named like those of the mix pass under other names and keep theirs.
+    """
+    held = {c: f"_{c}_" for c in mixing.PLACE if c in docs.columns}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(held)).orderBy("slot", "doc_id")
+    return mixed.drop(*mixing.PLACE).withColumnsRenamed({other: c for c, other in held.items()}).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
