@@ -38,8 +38,17 @@ def admit_repeated_keys(df: DataFrame) -> DataFrame:
 
 
 def parse(body: Column) -> Column:
-    """The body as a variant; null unless the text ends with the object it holds."""
-    return F.when(body.rlike(r"\}\s*\z"), F.try_parse_json(body))
+    """The body as a variant; null unless the text is one JSON object, with white space around it at most.
+
+    The parser does not look beyond the first value. So the body is parsed as
+    the first entry of an array whose second is a hash of the body: anything more
+    in the text breaks the array or moves the hash.
+    """
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    found = F.try_variant_get(sealed, "$[0]", "variant")
+    whole = is_object(found) & F.coalesce(F.try_variant_get(sealed, "$[1]", "string") == seal, F.lit(False))
+    return F.when(whole, found)
 
 
 def field(doc: Column, path: str) -> Column:

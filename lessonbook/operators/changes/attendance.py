@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, moment, outcomes, replace_rows, settle_frame,
+    Change, exists_flag, field, first_label, gives_table, keep_extreme, largest_id, moment, outcomes, settle_frame,
 )
 from lessonbook.operators.validation import attendance_violations
 from lessonbook.sources.requests import path_long
@@ -59,8 +59,9 @@ def _still_there(rows: DataFrame, gone: DataFrame | None, key: str, flag: str) -
     return timed.withColumn(flag, F.when(_present("gone_at"), F.col(flag))).drop("gone_at")
 
 
+@gives_table
 def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                      gone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                      gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
     """Append valid creates for known patients on days they have no row; the lowest seq wins a day."""
     reqs = _flagged(requests, ["attendance_create"]).select(
         "seq", "_invalid", path_long("path_id1").alias("patient_id"),
@@ -84,12 +85,12 @@ def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: Data
         F.lit("regular").alias("tipo"), F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
         F.lit(None).cast("bigint").alias("makeup_origin_id"),
         moment(as_of).alias("created_at"))
-    table = attendance.select(*ATTENDANCE_OUT).unionByName(new.select(*ATTENDANCE_OUT))
-    return table, outcomes(labelled, label)
+    return Change(attendance, new.select(*ATTENDANCE_OUT)), outcomes(labelled, label)
 
 
+@gives_table
 def update_attendance(requests: DataFrame, attendance: DataFrame,
-                      gone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                      gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
     """Apply the latest valid edit per row unless another stored row holds that patient and day."""
     reqs = _flagged(requests, ["attendance_update"]).select(
         "seq", "_invalid", path_long("path_id2").alias("id"),
@@ -111,7 +112,6 @@ def update_attendance(requests: DataFrame, attendance: DataFrame,
     changed = attendance.join(accepted.select("id", "new_date", "new_status", "new_notes"), "id", "inner").select(
         "id", "patient_id", F.col("new_date").alias("date"), F.col("new_status").alias("status"),
         F.col("new_notes").alias("notes"), "tipo", "valor", "reposto", "makeup_origin_id", "created_at")
-    table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed)
     labelled = (
         reqs.join(latest.select("seq", F.lit(True).alias("_latest")), "seq", "left")
         .join(located.select("seq", F.lit(True).alias("_found")), "seq", "left")
@@ -120,33 +120,39 @@ def update_attendance(requests: DataFrame, attendance: DataFrame,
     label = first_label(
         (F.col("_invalid") | F.col("new_date").isNull(), "invalid"), (F.col("_latest").isNull(), "superseded"),
         (F.col("_found").isNull(), "not_found"), (F.col("_won").isNull(), "conflict"), default="updated")
-    return table, outcomes(labelled, label)
+    return Change(attendance, changed.select(*ATTENDANCE_OUT), accepted.select("id")), outcomes(labelled, label)
 
 
-def delete_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[DataFrame, DataFrame]:
+def relink(attendance: DataFrame, removed: DataFrame, reopened: DataFrame | None = None) -> DataFrame:
+    """Stored rows that change when others are ``removed``: links to these clear, and ``reopened`` make-ups are owed again."""
+    gone = removed.select("id").distinct()
+    # Few rows carry a link; only these meet the removed ids.
+    links = attendance.where(F.col("makeup_origin_id").isNotNull()).join(
+        gone.select(F.col("id").alias("makeup_origin_id")), "makeup_origin_id", "left_semi")
+    marks = links.select("id", F.lit(True).alias("_unlink"), F.lit(False).alias("_reopen"))
+    if reopened is not None:
+        marks = marks.unionByName(reopened.distinct().select("id", F.lit(False).alias("_unlink"), F.lit(True).alias("_reopen")))
+    marks = marks.join(gone, "id", "left_anti").groupBy("id").agg(F.max("_unlink").alias("_unlink"), F.max("_reopen").alias("_reopen"))
+    return settle_frame(attendance.join(marks, "id").withColumns({
+        "reposto": F.when(F.col("_reopen"), F.lit(False)).otherwise(F.col("reposto")),
+        "makeup_origin_id": F.when(~F.col("_unlink"), F.col("makeup_origin_id"))}).select(*ATTENDANCE_OUT))
+
+
+@gives_table
+def delete_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[Change, DataFrame]:
     """Delete rows by id; a deleted settling presence reopens its make-up, and links to deleted rows clear."""
     reqs = requests.where(F.col("route") == "attendance_delete").select("seq", path_long("path_id2").alias("id"))
-    doomed = attendance.join(reqs.select("id"), "id", "left_semi")
-    reopen = doomed.where(F.col("makeup_origin_id").isNotNull()).select(
-        F.col("makeup_origin_id").alias("id")).distinct().withColumn("_reopen", F.lit(True))
-    gone = doomed.select(F.col("id").alias("makeup_origin_id")).distinct().withColumn("_gone", F.lit(True))
-    kept = attendance.join(doomed.select("id"), "id", "left_anti")
-    # Few rows carry a link; only these meet the deleted ids.
-    linked = kept.where(F.col("makeup_origin_id").isNotNull()).join(gone, "makeup_origin_id", "left")
-    relinked = linked.unionByName(kept.where(F.col("makeup_origin_id").isNull()).withColumn("_gone", F.lit(None).cast("boolean")))
-    fixed = relinked.join(reopen, "id", "left").select(
-        "id", "patient_id", "date", "status", "notes", "tipo", "valor",
-        F.when(F.col("_reopen"), F.lit(False)).otherwise(F.col("reposto")).alias("reposto"),
-        F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col("makeup_origin_id"))
-        .alias("makeup_origin_id"),
-        "created_at")
+    doomed = settle_frame(attendance.join(reqs.select("id"), "id", "left_semi").select("id", "makeup_origin_id"))
+    touched = relink(attendance, doomed.select("id"), doomed.where(F.col("makeup_origin_id").isNotNull()).select(
+        F.col("makeup_origin_id").alias("id")))
     known = exists_flag(attendance, "id", "_known")
     result = outcomes(reqs.join(known, "id", "left"), F.when(F.col("_known"), "deleted").otherwise("not_found"))
-    return fixed.select(*ATTENDANCE_OUT), result
+    return Change(attendance, touched, doomed.select("id").unionByName(touched.select("id"))), result
 
 
+@gives_table
 def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                    gone_patients: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    gone_patients: DataFrame | None = None) -> tuple[Change, DataFrame]:
     """One present drop-in per listed patient; a repeat on the same day updates price and notes.
 
     Outcomes are per (request, patient): inserted, updated, superseded,
@@ -190,7 +196,7 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
         "date", F.lit("present").alias("status"), F.col("new_notes").alias("notes"),
         F.lit("avulso").alias("tipo"), F.col("new_valor").alias("valor"), F.lit(False).alias("reposto"),
         F.lit(None).cast("bigint").alias("makeup_origin_id"), moment(as_of).alias("created_at"))
-    table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed).unionByName(new.select(*ATTENDANCE_OUT))
+    rows = changed.select(*ATTENDANCE_OUT).unionByName(new.select(*ATTENDANCE_OUT))
     labelled = checked.join(
         targeted.select("seq", "patient_id", F.col("_existing_id").isNotNull().alias("_update")),
         ["seq", "patient_id"], "left")
@@ -198,11 +204,12 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
         (F.col("_known").isNull(), "not_found"), (F.col("_update").isNull(), "superseded"),
         (F.col("_update"), "updated"), default="inserted")
     result = labelled.select("seq", "patient_id", label.alias("outcome")).unionByName(rejected)
-    return table, result
+    return Change(attendance, rows, updated_ids.select("id")), result
 
 
+@gives_table
 def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                    gone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
     """Settle make-ups: mark the origin settled and link the presence that repays it.
 
     Claims are rejected when the origin is not a stored make-up, is already
@@ -247,8 +254,8 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
     links = keep_extreme(resolved, ["target_id"], highest=True).select(
         F.col("target_id").alias("id"), F.col("origin_id").alias("_link"))
     settled = resolved.select(F.col("origin_id").alias("id")).distinct().withColumn("_settled", F.lit(True))
-    touched = attendance.join(links, "id", "left").join(settled, "id", "left")
-    changed_rows = touched.where(F.col("_link").isNotNull() | F.col("_settled").isNotNull()).select(
+    touched = links.join(settled, "id", "full")
+    changed_rows = attendance.join(touched, "id").select(
         "id", "patient_id", "date",
         F.when(F.col("_link").isNotNull(), F.lit("present")).otherwise(F.col("status")).alias("status"),
         "notes", "tipo", "valor",
@@ -259,7 +266,7 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
         F.col("present_date").alias("date"), F.lit("present").alias("status"), F.lit(SETTLEMENT_NOTE).alias("notes"),
         F.lit("regular").alias("tipo"), F.lit(None).cast(MONEY).alias("valor"), F.lit(False).alias("reposto"),
         F.col("_link").alias("makeup_origin_id"), moment(as_of).alias("created_at"))
-    table = replace_rows(attendance.select(*ATTENDANCE_OUT), changed_rows).unionByName(created.select(*ATTENDANCE_OUT))
+    rows = changed_rows.select(*ATTENDANCE_OUT).unionByName(created.select(*ATTENDANCE_OUT))
     labelled = checked.join(resolved.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label((invalid, "invalid"), (F.col("_won").isNull(), "rejected"), default="settled")
-    return table, outcomes(labelled, label)
+    return Change(attendance, rows, touched.select("id")), outcomes(labelled, label)

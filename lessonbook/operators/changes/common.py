@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +70,33 @@ def first_label(*pairs: tuple[Column, str], default: str) -> Column:
     return out
 
 
+class Change(NamedTuple):
+    """What a batch does to a stored table: ``rows`` to store, and the ids of stored rows that go or are replaced."""
+
+    stored: DataFrame
+    rows: DataFrame
+    replaced: DataFrame | None = None
+
+    def table(self) -> DataFrame:
+        """The whole table after the batch."""
+        kept = self.stored
+        if self.replaced is not None:
+            kept = kept.join(self.replaced.select("id"), "id", "left_anti")
+        return kept.select(*self.rows.columns).unionByName(self.rows)
+
+
+def gives_table(operator: Callable[..., tuple]) -> Callable[..., tuple]:
+    """An operator that returns the whole new table first; ``operator.change`` returns the change alone."""
+
+    @wraps(operator)
+    def whole(*args: Any, **named: Any) -> tuple:
+        change, *others = operator(*args, **named)
+        return change.table(), *others
+
+    whole.change = operator
+    return whole
+
+
 def replace_rows(stored: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
     """``stored`` with rows whose key appears in ``changed`` replaced by the changed rows."""
     kept = stored.join(changed.select(key), key, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonbook.functions import body as B
 from lessonbook.operators.changes.common import (
-    exists_flag, field, first_label, keep_extreme, largest_id, moment, outcomes, replace_rows,
+    Change, exists_flag, field, first_label, gives_table, keep_extreme, largest_id, moment, outcomes,
 )
 from lessonbook.operators.validation import evolution_violations
 from lessonbook.sources.requests import path_long
@@ -37,8 +37,9 @@ def _flagged(requests: DataFrame, route: str) -> DataFrame:
     return kind.join(bad, "seq", "left")
 
 
+@gives_table
 def insert_evolutions(requests: DataFrame, patients: DataFrame, users: DataFrame, evolutions: DataFrame,
-                      as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+                      as_of: dt.datetime) -> tuple[Change, DataFrame]:
     """Append valid notes for known patients, authored by the calling user's current name."""
     stamp = moment(as_of)
     reqs = _flagged(requests, "evolution_create").select(
@@ -56,12 +57,12 @@ def insert_evolutions(requests: DataFrame, patients: DataFrame, users: DataFrame
         (F.lit(base) + F.col("seq")).alias("id"), "patient_id", "date", "eva", "exercises", "notes",
         F.coalesce("_author", F.lit(UNKNOWN_AUTHOR)).alias("author"), stamp.alias("created_at"),
         stamp.alias("updated_at"))
-    table = evolutions.select(*EVOLUTION_COLUMNS).unionByName(new.select(*EVOLUTION_COLUMNS))
     label = first_label((F.col("_invalid"), "invalid"), (F.col("_known").isNull(), "not_found"), default="inserted")
-    return table, outcomes(checked, label)
+    return Change(evolutions, new.select(*EVOLUTION_COLUMNS)), outcomes(checked, label)
 
 
-def update_evolutions(requests: DataFrame, evolutions: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+@gives_table
+def update_evolutions(requests: DataFrame, evolutions: DataFrame, as_of: dt.datetime) -> tuple[Change, DataFrame]:
     """Replace date, pain score, exercises and notes from the latest valid edit per note."""
     reqs = _flagged(requests, "evolution_update").select(
         "seq", "_invalid", path_long("path_id2").alias("id"),
@@ -75,15 +76,14 @@ def update_evolutions(requests: DataFrame, evolutions: DataFrame, as_of: dt.date
         "id", "patient_id", F.col("new_date").alias("date"), F.col("new_eva").alias("eva"),
         F.col("new_exercises").alias("exercises"), F.col("new_notes").alias("notes"), "author", "created_at",
         moment(as_of).alias("updated_at"))
-    table = replace_rows(evolutions.select(*EVOLUTION_COLUMNS), changed)
     known = exists_flag(evolutions, "id", "_known")
     labelled = reqs.join(known, "id", "left").join(latest.select("seq", F.lit(True).alias("_won")), "seq", "left")
     label = first_label((F.col("_invalid"), "invalid"), (F.col("_known").isNull(), "not_found"),
                         (F.col("_won").isNull(), "superseded"), default="updated")
-    return table, outcomes(labelled, label)
+    return Change(evolutions, changed.select(*EVOLUTION_COLUMNS), latest.select("id")), outcomes(labelled, label)
 
 
-def patch_evolutions_legacy(requests: DataFrame, evolutions: DataFrame, as_of: dt.datetime) -> DataFrame:
+def patch_evolutions_legacy(requests: DataFrame, evolutions: DataFrame, as_of: dt.datetime) -> Change:
     """The old store's patch mode: fields present and not null replace, field by field, latest seq last.
 
     Blank notes never replace. Notes without a stored row are ignored.
@@ -106,13 +106,13 @@ def patch_evolutions_legacy(requests: DataFrame, evolutions: DataFrame, as_of: d
         "id", "patient_id", F.coalesce("p_date", "date").alias("date"), F.coalesce("p_eva", "eva").alias("eva"),
         F.coalesce("p_exercises", "exercises").alias("exercises"), F.coalesce("p_notes", "notes").alias("notes"),
         "author", "created_at", moment(as_of).alias("updated_at"))
-    return replace_rows(evolutions.select(*EVOLUTION_COLUMNS), changed)
+    return Change(evolutions, changed.select(*EVOLUTION_COLUMNS), merged.select("id"))
 
 
-def delete_evolutions(requests: DataFrame, evolutions: DataFrame) -> tuple[DataFrame, DataFrame]:
+@gives_table
+def delete_evolutions(requests: DataFrame, evolutions: DataFrame) -> tuple[Change, DataFrame]:
     """Remove every note named by a delete request; unknown ids change nothing."""
     reqs = requests.where(F.col("route") == "evolution_delete").select("seq", path_long("path_id2").alias("id"))
-    table = evolutions.join(reqs.select("id"), "id", "left_anti")
     known = exists_flag(evolutions, "id", "_known")
     result = outcomes(reqs.join(known, "id", "left"), F.when(F.col("_known"), "deleted").otherwise("not_found"))
-    return table.select(*EVOLUTION_COLUMNS), result
+    return Change(evolutions, evolutions.select(*EVOLUTION_COLUMNS).limit(0), reqs.select("id")), result

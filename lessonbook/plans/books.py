@@ -11,7 +11,7 @@ from lessonbook.operators import mart, month_close
 from lessonbook.operators.plan_history import plan_history as rebuild_plans
 from lessonbook.plans import defaults as d
 from lessonbook.session import run_folder
-from lessonbook.sources.monthly import read_months, replace_month
+from lessonbook.sources.monthly import read_months, write_months
 from lessonbook.sources.requests import parse_requests
 from lessonbook.sources.sinks import MONTH, publish, read_back, write_table
 from lessonbook.sources.tables import StudioTables
@@ -41,8 +41,9 @@ def close_month(spark: SparkSession, location: str, month: dt.date = d.PERIOD_ST
     t = StudioTables(spark, location)
     books = books or run_folder(spark, "close_month")
     first = month.replace(day=1)
-    replace_month(spark, books, first, month_close.close_month(t.patients, t.users, t.attendance, first))
-    return read_months(spark, books, "statement", first).drop("month")
+    for name, rows in month_close.close_month(t.patients, t.users, t.attendance, first).items():
+        write_months(rows.withColumn(MONTH, F.lit(first)), f"{books}/{name}", [first])
+    return read_months(spark, f"{books}/statement", [first]).drop(MONTH)
 
 
 def plan_history(spark: SparkSession, location: str) -> DataFrame:

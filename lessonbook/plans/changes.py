@@ -2,6 +2,11 @@
 
 Each job publishes the new table(s) and one outcome per request, then
 returns the new table the job is about.
+
+Attendance and progress notes are kept by month. ``store`` names a folder in
+which an earlier batch left these tables; a job then reads them from there and
+rewrites only the months that its requests touch. Without it, a job lays out the
+table under ``location`` by month in a new folder, for later batches to go on from.
 """
 
 from __future__ import annotations
@@ -10,15 +15,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonbook.operators.changes import attendance, credentials, evolutions, patients, users
+from lessonbook.operators.changes import attendance, credentials, evolutions, patients, stored, users
+from lessonbook.operators.changes.common import Change
 from lessonbook.plans import defaults as d
+from lessonbook.session import run_folder
 from lessonbook.sources.requests import parse_requests
-from lessonbook.sources.sinks import publish_many
+from lessonbook.sources.sinks import publish, publish_many
 from lessonbook.sources.tables import StudioTables
 
+BY_MONTH = ("attendance", "evolutions")
+
 
-def _load(spark: SparkSession, location: str) -> tuple[StudioTables, DataFrame]:
+def _load(spark: SparkSession, location: str, store: str | None = None) -> tuple[StudioTables, DataFrame]:
+    """The stored tables, those kept by month from ``store`` if it has them, and the parsed request log."""
     t = StudioTables(spark, location)
+    if store:
+        t = t.replace(**{name: stored.read_table(spark, f"{store}/{name}") for name in BY_MONTH})
     return t, parse_requests(t.request_log)
 
 
@@ -26,6 +38,27 @@ def _publish(spark: SparkSession, job: str, table_name: str, table: DataFrame, r
     return publish_many(spark, job, {table_name: table, "outcomes": result})[table_name]
 
 
+def _store(spark: SparkSession, job: str, table: str, change: Change, result: DataFrame | None,
+           store: str | None) -> DataFrame:
+    """Publish the outcomes, then apply ``change`` to the table by month in ``store`` or in a new folder."""
+    folder = run_folder(spark, job)
+    if result is not None:
+        publish(spark, result, job, "outcomes", folder=folder)
+    path = f"{store or folder}/{table}"
+    if store:
+        stored.apply_change(spark, path, change)
+    else:
+        stored.create_table(change.table(), path)
+    return stored.read_table(spark, path)
+
+
+def start_store(spark: SparkSession, location: str, store: str) -> None:
+    """Lay out attendance and progress notes by month in the new folder ``store``."""
+    t = StudioTables(spark, location)
+    for name in BY_MONTH:
+        stored.create_table(getattr(t, name), f"{store}/{name}")
+
+
 def insert_patients(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
     t, log = _load(spark, location)
     return _publish(spark, "insert_patients", "patients", *patients.insert_patients(log, t.patients, as_of))
@@ -36,63 +69,76 @@ def update_patients(spark: SparkSession, location: str, as_of: dt.datetime = d.A
     return _publish(spark, "update_patients", "patients", *patients.update_patients(log, t.patients, as_of))
 
 
-def delete_patients(spark: SparkSession, location: str) -> DataFrame:
+def delete_patients(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Deletes patients with their attendance, notes and credentials; returns the new attendance."""
-    t, log = _load(spark, location)
-    out = patients.delete_patients(log, t.patients, t.attendance, t.evolutions, t.biometric_credentials)
-    out["webauthn_challenges"] = t.webauthn_challenges
-    return publish_many(spark, "delete_patients", out)["attendance"]
+    job = "delete_patients"
+    t, log = _load(spark, location, store)
+    changes, result = patients.delete_patients(log, t.patients, t.attendance, t.evolutions, t.biometric_credentials)
+    small = {name: changes[name].table() for name in ("patients", "biometric_credentials")}
+    publish_many(spark, job, {**small, "webauthn_challenges": t.webauthn_challenges})
+    _store(spark, job, "evolutions", changes["evolutions"], None, store)
+    return _store(spark, job, "attendance", changes["attendance"], result, store)
 
 
-def insert_attendance(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "insert_attendance", "attendance",
-                    *attendance.insert_attendance(log, t.patients, t.attendance, as_of))
+def insert_attendance(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                      store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "insert_attendance", "attendance",
+                  *attendance.insert_attendance.change(log, t.patients, t.attendance, as_of), store)
 
 
-def update_attendance(spark: SparkSession, location: str) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "update_attendance", "attendance", *attendance.update_attendance(log, t.attendance))
+def update_attendance(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "update_attendance", "attendance",
+                  *attendance.update_attendance.change(log, t.attendance), store)
 
 
-def delete_attendance(spark: SparkSession, location: str) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "delete_attendance", "attendance", *attendance.delete_attendance(log, t.attendance))
+def delete_attendance(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "delete_attendance", "attendance",
+                  *attendance.delete_attendance.change(log, t.attendance), store)
 
 
-def upsert_drop_ins(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "upsert_drop_ins", "attendance",
-                    *attendance.upsert_drop_ins(log, t.patients, t.attendance, as_of))
+def upsert_drop_ins(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                    store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "upsert_drop_ins", "attendance",
+                  *attendance.upsert_drop_ins.change(log, t.patients, t.attendance, as_of), store)
 
 
-def resolve_makeups(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
+def resolve_makeups(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                    store: str | None = None) -> DataFrame:
     """Settles make-ups; both effects land in one attendance table, published once."""
-    t, log = _load(spark, location)
-    return _publish(spark, "resolve_makeups", "attendance", *attendance.resolve_makeups(log, t.attendance, as_of))
+    t, log = _load(spark, location, store)
+    return _store(spark, "resolve_makeups", "attendance",
+                  *attendance.resolve_makeups.change(log, t.attendance, as_of), store)
 
 
-def insert_evolutions(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "insert_evolutions", "evolutions",
-                    *evolutions.insert_evolutions(log, t.patients, t.users, t.evolutions, as_of))
+def insert_evolutions(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                      store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "insert_evolutions", "evolutions",
+                  *evolutions.insert_evolutions.change(log, t.patients, t.users, t.evolutions, as_of), store)
 
 
-def update_evolutions(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
-    t, log = _load(spark, location)
-    return _publish(spark, "update_evolutions", "evolutions",
-                    *evolutions.update_evolutions(log, t.evolutions, as_of))
+def update_evolutions(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                      store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    return _store(spark, "update_evolutions", "evolutions",
+                  *evolutions.update_evolutions.change(log, t.evolutions, as_of), store)
 
 
-def patch_evolutions_legacy(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF) -> DataFrame:
-    t, log = _load(spark, location)
-    table = evolutions.patch_evolutions_legacy(log, t.evolutions, as_of)
-    return publish_many(spark, "patch_evolutions_legacy", {"evolutions": table})["evolutions"]
+def patch_evolutions_legacy(spark: SparkSession, location: str, as_of: dt.datetime = d.AS_OF,
+                            store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    change = evolutions.patch_evolutions_legacy(log, t.evolutions, as_of)
+    return _store(spark, "patch_evolutions_legacy", "evolutions", change, None, store)
 
 
-def delete_evolutions(spark: SparkSession, location: str) -> DataFrame:
-    t, log = _load(spark, location)
-    table = _publish(spark, "delete_evolutions", "evolutions", *evolutions.delete_evolutions(log, t.evolutions))
+def delete_evolutions(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    t, log = _load(spark, location, store)
+    table = _store(spark, "delete_evolutions", "evolutions",
+                   *evolutions.delete_evolutions.change(log, t.evolutions), store)
     return table.select("id", "patient_id", "date", "eva", "notes", "author")
 
 

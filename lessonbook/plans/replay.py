@@ -80,11 +80,11 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
     keep("evolutions", *evolutions.delete_evolutions(log, tables["evolutions"]))
     keep("biometric_credentials", *credentials.apply_credential_changes(
         log, tables["patients"], tables["biometric_credentials"], as_of))
-    cascade = patients.delete_patients(log, tables["patients"], tables["attendance"], tables["evolutions"],
-                                       tables["biometric_credentials"])
+    cascade, deletions = patients.delete_patients(log, tables["patients"], tables["attendance"], tables["evolutions"],
+                                                  tables["biometric_credentials"])
     for name in ("patients", "attendance", "evolutions", "biometric_credentials"):
-        keep(name, cascade[name], None)
-    results.append(publish(spark, cascade["outcomes"], "apply_request_log", "patient_delete_outcomes",
+        keep(name, cascade[name].table(), None)
+    results.append(publish(spark, deletions, "apply_request_log", "patient_delete_outcomes",
                            folder=folder))
 
     changed = reduce(DataFrame.unionByName, results)

@@ -1,41 +1,43 @@
-"""Tables kept by month, where a month is replaced as a whole.
+"""Tables with a folder per month, of which a change rewrites only the months it touches.
 
-Each replacement writes a new folder and then records it in a small log of
-editions. Readers take every month's latest recorded edition, so a run that
-fails half-way changes nothing, and older editions stay readable until
-someone removes them.
+Months are replaced by Spark's dynamic partition overwrite: the new files are
+complete before the old ones of the same months go, and other months are not
+opened. Spark replaces only months that receive rows, so each rewritten month also
+gets one blank row, which readers leave out; a month may thus lose all of its rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EDITION = "month date, edition string, at timestamp"
-
-
-def replace_month(spark: SparkSession, root: str, month: dt.date, tables: dict[str, DataFrame]) -> None:
-    """Make ``tables`` the content of ``month``; other months stay as they are."""
-    edition = uuid.uuid4().hex
-    for name, rows in tables.items():
-        rows.write.parquet(f"{root}/{name}/{month}/{edition}")
-    entry = spark.range(1).select(F.lit(month).alias("month"), F.lit(edition).alias("edition"),
-                                  F.current_timestamp().alias("at"))
-    entry.write.mode("append").parquet(f"{root}/editions")
-
-
-def read_months(spark: SparkSession, root: str, name: str, month: dt.date | None = None) -> DataFrame:
-    """One table as it stands: the latest edition of each month, or of one; ``month`` is its first column."""
-    log = spark.read.schema(EDITION).parquet(f"{root}/editions")
-    if month:
-        log = log.where(F.col("month") == F.lit(month))
-    # One row per closed month.
-    latest = log.groupBy("month").agg(F.max_by("edition", "at").alias("edition")).collect()
-    if not latest:
-        raise LookupError(f"{root}: no edition of {month or 'any month'}")
-    rows = spark.read.parquet(*[f"{root}/{name}/{r.month}/{r.edition}" for r in latest])
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
-    return rows.select(folder.cast("date").alias("month"), "*")
+from lessonbook.sources.sinks import FILES_PER_MONTH, MONTH
+
+BLANK = "_blank"
+
+
+def read_months(spark: SparkSession, path: str, months: Collection[dt.date | None] | None = None) -> DataFrame:
+    """The table at ``path``, or some months of it, with its ``month`` first."""
+    rows = spark.read.parquet(path)
+    if months is not None:
+        known = F.col(MONTH).isin(*[m for m in months if m])
+        rows = rows.where(known | F.col(MONTH).isNull() if None in months else known)
+    return rows.where(~F.col(BLANK)).select(MONTH, *[c for c in rows.columns if c not in (MONTH, BLANK)])
+
+
+def write_months(rows: DataFrame, path: str, months: Iterable[dt.date | None], spread_by: str | None = None) -> None:
+    """Make ``rows``, which have a ``month``, the content of ``months`` at ``path``; other months stay as they are.
+
+    ``spread_by`` names a column whose hash deals a month's rows to a fixed
+    number of files; without it a month is one file.
+    """
+    spark = rows.sparkSession
+    blank = spark.createDataFrame([(month,) for month in months], f"{MONTH} date").withColumn(BLANK, F.lit(True))
+    every = rows.withColumn(BLANK, F.lit(False)).unionByName(blank, allowMissingColumns=True)
+    file = F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_MONTH)) if spread_by else F.lit(0)
+    # With a given number of partitions, the files of a month depend on its rows alone.
+    dealt = every.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), MONTH, file)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)

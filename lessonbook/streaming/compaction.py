@@ -1,97 +1,27 @@
-"""The monthly attendance store that takes in presences recorded by the check-in stream.
-
-The stream keeps its own state and is never touched, so compaction may run
-between any two micro-batches, with the stream stopped or running: only batches
-that the stream's checkpoint lists as committed are taken in, each once.
-
-A compaction rewrites the months that gained presences, in a new folder, and
-then records that folder in a small log. Readers follow the log, so a
-compaction that fails half-way changes nothing and is simply repeated.
-"""
+"""Merging the presences that the check-in stream records into attendance kept by month."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lessonbook.sources import schemas
-from lessonbook.sources.sinks import FILES_PER_MONTH, MONTH
+from lessonbook.operators.changes.common import Change
+from lessonbook.operators.changes.stored import apply_change
+from lessonbook.sources.tables import StudioTables
 from lessonbook.streaming import checkin_stream as cs
 
-LOG = "month date, edition string, generation bigint, last_batch bigint"
-COLUMNS = schemas.ATTENDANCE.names
-
-
-def last_committed_batch(spark: SparkSession, folders: cs.StreamFolders) -> int:
-    """The newest micro-batch that the stream has finished."""
-    commits = spark.read.text(f"{folders.checkpoint}/commits")
-    return commits.agg(F.max(F.col("_metadata.file_name").try_cast("bigint"))).first()[0]
-
-
-class PresenceStore:
-    """Attendance rows by month under ``root``: the stored ones and those that the stream recorded."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        # Month folders that this object wrote; only these are ever removed.
-        self._written: set[str] = set()
-
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG).parquet(f"{self.root}/log")
-
-    def _folder(self, month, edition: str) -> str:
-        return f"{self.root}/rows/{edition}/{MONTH}={month}"
-
-    def _current(self) -> dict:
-        """The folder of every month, one entry per calendar month."""
-        latest = self._log().where(F.col("month").isNotNull()).groupBy("month").agg(F.max_by("edition", "generation").alias("edition")).collect()
-        return {r.month: self._folder(r.month, r.edition) for r in latest}
-
-    def read(self) -> DataFrame:
-        return self._rows(list(self._current().values()))
-
-    def _rows(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schemas.ATTENDANCE)
-        return self.spark.read.schema(schemas.ATTENDANCE).parquet(*paths)
 
-    def create(self, attendance: DataFrame) -> None:
-        """Start the store with the attendance rows stored so far."""
-        self._write(attendance.select(COLUMNS), generation=0, last_batch=-1)
+def start_compaction(spark: SparkSession, location: str, folders: cs.StreamFolders, store: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Follow the outcomes and merge each micro-batch's presences into the table at ``store``.
 
-    def compact(self, folders: cs.StreamFolders) -> None:
-        """Take in the presences of finished micro-batches, then drop the month folders they replace."""
-        generation, taken = self._log().agg(F.max("generation"), F.max("last_batch")).first()
-        done = last_committed_batch(self.spark, folders)
-        if done <= taken:
-            return
-        fresh = cs.presences_of(self.spark, folders, range(taken + 1, done + 1))
-        months = {r.month for r in fresh.select("month").distinct().collect()}
-        before = self._current()
-        replaced = [before[m] for m in months if m in before]
-        self._write(self._rows(replaced).unionByName(fresh.select(COLUMNS)), generation + 1, done)
-        for folder in replaced:
-            self._drop(folder)
+    Only months with new presences are rewritten, into a number of files that
+    does not depend on the number of micro-batches. A presence replaces a row of
+    its own id, so a micro-batch that is repeated after a fault changes nothing.
+    """
+    attendance = StudioTables(spark, location).attendance
 
-    def _write(self, rows: DataFrame, generation: int, last_batch: int) -> None:
-        edition = uuid.uuid4().hex
-        # A fixed number of partitions: how a month is cut into files depends on its rows alone.
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.xxhash64("id"), F.lit(FILES_PER_MONTH))
-        rows.withColumn(MONTH, F.trunc("date", "month")).repartition(partitions, MONTH, bucket).write.partitionBy(
-            MONTH).parquet(f"{self.root}/rows/{edition}")
-        written = self.spark.read.schema(f"id bigint, {MONTH} date").parquet(f"{self.root}/rows/{edition}")
-        months = [r[MONTH] for r in written.select(MONTH).distinct().collect()]
-        # A batch range without presences is recorded too, under no month.
-        entries = [(m, edition, generation, last_batch) for m in months] or [(None, edition, generation, last_batch)]
-        self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        self._written |= {self._folder(m, edition) for m in months}
+    def merge(batch: DataFrame, _: int) -> None:
+        apply_change(batch.sparkSession, store, Change(attendance, cs.new_presences(batch, attendance)))
 
-    def _drop(self, folder: str) -> None:
-        if folder in self._written:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-            self._written.remove(folder)
+    return cs.follow(folders, "compaction", cs.outcome_stream(spark, folders), available_now, merge)

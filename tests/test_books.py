@@ -19,7 +19,7 @@ def test_closing_again_replaces_only_that_month(spark, sf_small, tmp_path):
     names = ["statement", "unpriced_drop_ins", "owed_makeups", "unrecorded_lessons"]
 
     def stored():
-        return {name: Counter(tuple(r) for r in read_months(spark, folder, name).collect()) for name in names}
+        return {name: Counter(tuple(r) for r in read_months(spark, f"{folder}/{name}").collect()) for name in names}
 
     books.close_month(spark, sf_small, dt.date(2025, 1, 1), folder)
     books.close_month(spark, sf_small, dt.date(2025, 2, 1), folder)

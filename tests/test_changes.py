@@ -111,7 +111,8 @@ def test_delete_patient_cascades(spark):
     att = _attendance(spark).unionByName(table(spark, "attendance", [
         {"id": 40, "patient_id": 1, "date": D(2025, 1, 20), "status": "present", "tipo": "regular",
          "makeup_origin_id": 21}]))
-    out = patients.delete_patients(log, _patients(spark), att, evo, creds)
+    changes, result = patients.delete_patients(log, _patients(spark), att, evo, creds)
+    out = {**{name: change.table() for name, change in changes.items()}, "outcomes": result}
     assert labels(out["outcomes"]) == [(1, "deleted"), (2, "not_found")]
     kept = by_key(out["attendance"])
     assert set(kept) == {10, 20, 40} and kept[40]["makeup_origin_id"] is None
@@ -220,6 +221,6 @@ def test_evolution_insert_update_patch(spark):
     row = by_key(updated)[5]
     assert (row["eva"], row["notes"], row["exercises"], row["author"], row["date"]) == (
         7, "  ", {}, "Instrutor", dt.datetime(2025, 2, 5))
-    patched = by_key(evolutions.patch_evolutions_legacy(log, stored, AS_OF))[5]
+    patched = by_key(evolutions.patch_evolutions_legacy(log, stored, AS_OF).table())[5]
     assert (patched["date"], patched["eva"], patched["notes"], patched["exercises"]) == (
         dt.datetime(2025, 2, 5), 7, "editada", {"solo": ["ponte"]})

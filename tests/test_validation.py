@@ -11,6 +11,7 @@ import pytest
 
 from lessonbook.operators import validation
 from lessonbook.sources import schemas
+from lessonbook.sources.requests import parse_requests
 
 TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -214,3 +215,12 @@ def test_null_is_a_wrong_type_in_patient_bodies(spark):
         (2, "horarios.seg", "string.empty"), (2, "horarios.ter", "string.base"),
         (2, "tipo", "string.empty"), (2, "tipo", "any.only"),
     ])
+
+
+@pytest.mark.parametrize(("body", "accepted"), [
+    ('{"a":1}', True), (' {"a":1}\n ', True), ('{"a":1,"a":2}', True), ('{}', True), ('{"a":1} {"b":2}', False), ('{"a":1}}', False),
+    ('{"a":1} x}', False), ('{"a":1},{"b":2}', False), ('[{"a":1}]', False), ('"}"', False), ('{"a":1', False), ("", False), (None, False)])
+def test_a_body_is_one_object_and_nothing_else(spark, body, accepted):
+    log = _log(spark, [(1, 1, "POST", "/api/patients", body)])
+    found = [r[2] for r in _found(validation.patient_violations(parse_requests(log)))]
+    assert ("json.invalid" in found) == (not accepted)
