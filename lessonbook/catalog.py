@@ -86,4 +86,6 @@ JOBS = {
     "close_month": books.close_month,
     "plan_history": books.plan_history,
     "compact_recorded_presences": streams.compact_recorded_presences,
+    "maintain_client_months": streams.maintain_client_months,
+    "plan_changes_monthly": books.plan_changes_monthly,
 }

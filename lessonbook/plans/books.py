@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonbook.operators import mart, month_close
+from lessonbook.operators.plan_changes import plan_changes_monthly as count_changes
 from lessonbook.operators.plan_history import plan_history as rebuild_plans
 from lessonbook.plans import defaults as d
 from lessonbook.session import run_folder
@@ -50,3 +51,13 @@ def plan_history(spark: SparkSession, location: str) -> DataFrame:
     """Write every client's plan history, to see which price held when."""
     t = StudioTables(spark, location)
     return publish(spark, rebuild_plans(parse_requests(t.request_log), t.patients), "plan_history")
+
+
+def plan_changes_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Price rises, price cuts and plan switches per month and instructor, over both parts of the request log."""
+    t = StudioTables(spark, location)
+    # The recent part comes after all of the first, whatever its numbers.
+    last = t.request_log.agg(F.max("seq")).first()[0] or 0
+    recent = t.request_log_recent.withColumn("seq", F.col("seq") + last)
+    history = rebuild_plans(parse_requests(t.request_log.unionByName(recent)), t.patients)
+    return count_changes(publish(spark, history, "plan_changes_monthly", "history"))

@@ -101,6 +101,7 @@ INPUTS = {
     "checkin_attempts": CHECKIN_ATTEMPTS,
     "request_log": REQUEST_LOG,
     "legacy_documents": LEGACY_DOCUMENTS,
+    "request_log_recent": REQUEST_LOG,
     "legacy_documents_recent": LEGACY_DOCUMENTS,
 }
 

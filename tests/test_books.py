@@ -7,6 +7,7 @@ import json
 from collections import Counter
 from decimal import Decimal
 
+from lessonbook.operators.plan_changes import plan_changes_monthly
 from lessonbook.operators.plan_history import plan_history
 from lessonbook.plans import books
 from lessonbook.sources.monthly import read_months
@@ -57,3 +58,18 @@ def test_plan_history_follows_valid_updates_until_the_deletion(spark):
         (1, 1): (None, 1, 10.0, None), (1, 2): (1, 4, 100.0, 50.0), (1, 3): (4, 5, 200.0, 100.0),
         (2, 1): (None, 8, 10.0, None), (3, 1): (None, None, 10.0, None),
     }
+
+
+def test_plan_changes_count_by_kind_month_and_instructor(spark):
+    def at(month):
+        return dt.datetime(2026, month, 2, tzinfo=dt.timezone.utc)
+
+    # Made-up plans: client, version, start, type, instructor, price, earning.
+    rows = [(1, 1, None, None, 4, 100, 40), (1, 2, at(1), "fixo", 4, 120, 50), (1, 3, at(1), "fixo", 4, 110, 45),
+            (1, 4, at(2), "convenio", 5, 30, 20), (1, 5, at(2), "convenio", 5, 30, 25), (1, 6, at(2), "convenio", 5, 30, 25),
+            (2, 1, None, "", 4, 100, 40), (2, 2, at(1), "mensal", 4, 200, 70), (3, 1, None, "fixo", 4, 1, 1)]
+    history = spark.createDataFrame([(*r[:5], Decimal(r[5]), Decimal(r[6])) for r in rows],
+                                    "patient_id long, version int, valid_from timestamp, tipo string, profissional_id long, "
+                                    "valor decimal(10,2), ganho decimal(10,2)")
+    found = {(r.month.month, r.profissional_id): tuple(r)[2:] for r in plan_changes_monthly(history).collect()}
+    assert found == {(1, 4): (3, 1, 1, 1, Decimal(35), Decimal(0)), (2, 5): (3, 1, 0, 0, Decimal(0), Decimal(5))}
