@@ -2,9 +2,8 @@
 
 The duplicate test ignores the row type: a patient may hold only one row per
 day among regular rows and any request-made rows, tested against the stored
-table as it was before the batch. Where a replay knows when stored rows or
-patients go (``id``, ``gone_at``), each request meets only what is there when
-it arrives.
+table as it was before the batch. :mod:`lessonbook.operators.changes.lesson_log`
+applies requests of all kinds in the order of their arrival instead.
 """
 
 from __future__ import annotations
@@ -26,51 +25,34 @@ from lessonbook.sources.schemas import ATTENDANCE_OUT, MONEY
 SETTLEMENT_NOTE = "Reposição registrada"
 
 
-def _flagged(requests: DataFrame, routes: list[str]) -> DataFrame:
+def with_faults(requests: DataFrame, routes: list[str]) -> DataFrame:
     kind = requests.where(F.col("route").isin(*routes))
     bad = attendance_violations(kind).select("seq").distinct().withColumn("_invalid", F.lit(True))
     return kind.join(bad, "seq", "left")
 
 
-def _notes_or_empty() -> Column:
+def notes_or_empty() -> Column:
     notes = field("notes")
     return F.when(B.is_missing(notes), F.lit("")).otherwise(B.text(notes))
 
 
-def _busy_days(attendance: DataFrame, gone: DataFrame | None = None) -> DataFrame:
-    """Rows per patient and day, and the seq from which the day is free again because all of them are gone."""
-    owned = attendance.where(F.col("patient_id").isNotNull())
-    timed = owned.join(gone, "id", "left") if gone else owned.withColumn("gone_at", F.lit(None).cast("bigint"))
-    return timed.groupBy("patient_id", "date").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.when(F.count("gone_at") == F.count(F.lit(1)), F.max("gone_at")).alias("_free_from"))
-
-
-def _present(gone_at: str) -> Column:
-    """Whether the target is still there when the request arrives."""
-    return F.coalesce(F.col("seq") < F.col(gone_at), F.lit(True))
-
-
-def _still_there(rows: DataFrame, gone: DataFrame | None, key: str, flag: str) -> DataFrame:
-    """``rows`` with ``flag`` cleared where the row or patient that ``key`` names is gone on arrival."""
-    if gone is None:
-        return rows
-    timed = rows.join(gone.withColumnRenamed("id", key), key, "left")
-    return timed.withColumn(flag, F.when(_present("gone_at"), F.col(flag))).drop("gone_at")
+def _busy_days(attendance: DataFrame) -> DataFrame:
+    """Rows per patient and day."""
+    return attendance.where(F.col("patient_id").isNotNull()).groupBy("patient_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"))
 
 
 @gives_table
-def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                      gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
+def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: DataFrame,
+                      as_of: dt.datetime) -> tuple[Change, DataFrame]:
     """Append valid creates for known patients on days they have no row; the lowest seq wins a day."""
-    reqs = _flagged(requests, ["attendance_create"]).select(
+    reqs = with_faults(requests, ["attendance_create"]).select(
         "seq", "_invalid", path_long("path_id1").alias("patient_id"),
         B.day_prefix(field("date")).alias("date"), B.text(field("status")).alias("status"),
-        _notes_or_empty().alias("notes"))
+        notes_or_empty().alias("notes"))
     known = exists_flag(patients, "id", "_known").withColumnRenamed("id", "patient_id")
     checked = reqs.join(known, "patient_id", "left").join(
-        _busy_days(attendance, gone), ["patient_id", "date"], "left").withColumn(
-        "_rows", F.when(_present("_free_from"), F.col("_rows")))
+        _busy_days(attendance), ["patient_id", "date"], "left")
     fine = F.coalesce(~F.col("_invalid"), F.lit(True)) & F.col("date").isNotNull() & F.col("_known").isNotNull() \
         & F.col("_rows").isNull()
     candidates = checked.where(fine)
@@ -89,22 +71,20 @@ def insert_attendance(requests: DataFrame, patients: DataFrame, attendance: Data
 
 
 @gives_table
-def update_attendance(requests: DataFrame, attendance: DataFrame,
-                      gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
+def update_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[Change, DataFrame]:
     """Apply the latest valid edit per row unless another stored row holds that patient and day."""
-    reqs = _flagged(requests, ["attendance_update"]).select(
+    reqs = with_faults(requests, ["attendance_update"]).select(
         "seq", "_invalid", path_long("path_id2").alias("id"),
         B.day_prefix(field("date")).alias("new_date"), B.text(field("status")).alias("new_status"),
-        _notes_or_empty().alias("new_notes"))
+        notes_or_empty().alias("new_notes"))
     valid = reqs.where(F.coalesce(~F.col("_invalid"), F.lit(True)) & F.col("new_date").isNotNull())
     latest = keep_extreme(valid, ["id"], highest=True)
     rows = attendance.select("id", "patient_id", F.col("date").alias("old_date"))
     located = latest.join(rows, "id", "inner")
-    busy = _busy_days(attendance, gone).withColumnRenamed("date", "new_date")
+    busy = _busy_days(attendance).withColumnRenamed("date", "new_date")
     # A row already on the target day counts itself; any other row there is a conflict.
     with_busy = located.join(busy, ["patient_id", "new_date"], "left").withColumn(
-        "_others", F.when(_present("_free_from"), F.coalesce("_rows", F.lit(0)) - F.when(
-            F.col("old_date") == F.col("new_date"), 1).otherwise(0)).otherwise(0))
+        "_others", F.coalesce("_rows", F.lit(0)) - F.when(F.col("old_date") == F.col("new_date"), 1).otherwise(0))
     # Rows of no patient share a day with nobody.
     unowned = F.col("patient_id").isNull()
     free = keep_extreme(with_busy.where(~unowned & (F.col("_others") == 0)), ["patient_id", "new_date"], highest=False)
@@ -151,14 +131,14 @@ def delete_attendance(requests: DataFrame, attendance: DataFrame) -> tuple[Chang
 
 
 @gives_table
-def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                    gone_patients: DataFrame | None = None) -> tuple[Change, DataFrame]:
+def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFrame,
+                    as_of: dt.datetime) -> tuple[Change, DataFrame]:
     """One present drop-in per listed patient; a repeat on the same day updates price and notes.
 
     Outcomes are per (request, patient): inserted, updated, superseded,
     invalid or not_found. Applying the same batch twice gives the same table.
     """
-    reqs = _flagged(requests, ["drop_in"])
+    reqs = with_faults(requests, ["drop_in"])
     ids = B.string_array(field("patient_ids"))
     notes = field("notes")
     day = B.day_prefix(field("date"))
@@ -178,7 +158,7 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
     # One change per distinct patient of a request: the first listing of the patient.
     per_patient = keep_extreme(exploded, ["seq", "patient_id"], highest=False, order="pos")
     known = exists_flag(patients, "id", "_known").withColumnRenamed("id", "patient_id")
-    checked = _still_there(per_patient.join(known, "patient_id", "left"), gone_patients, "patient_id", "_known")
+    checked = per_patient.join(known, "patient_id", "left")
     changes = checked.where(F.col("_known").isNotNull())
     winners = keep_extreme(changes, ["patient_id", "date"], highest=True)
     existing = attendance.where(F.col("tipo") == "avulso").groupBy("patient_id", "date").agg(
@@ -208,8 +188,7 @@ def upsert_drop_ins(requests: DataFrame, patients: DataFrame, attendance: DataFr
 
 
 @gives_table
-def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.datetime,
-                    gone: DataFrame | None = None) -> tuple[Change, DataFrame]:
+def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.datetime) -> tuple[Change, DataFrame]:
     """Settle make-ups: mark the origin settled and link the presence that repays it.
 
     Claims are rejected when the origin is not a stored make-up, is already
@@ -217,7 +196,7 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
     is the given existing row, else the patient's regular row that day, else a
     new presence. When claims share a target, the highest seq sets its link.
     """
-    reqs = _flagged(requests, ["makeup_settle"]).select(
+    reqs = with_faults(requests, ["makeup_settle"]).select(
         "seq", "_invalid",
         B.whole_number(field("makeupId")).alias("origin_id"),
         B.whole_number(field("presentPatientId")).alias("present_patient_id"),
@@ -230,8 +209,6 @@ def resolve_makeups(requests: DataFrame, attendance: DataFrame, as_of: dt.dateti
                                 F.col("reposto").alias("_o_reposto"))
     rows = exists_flag(attendance, "id", "_existing_found").withColumnRenamed("id", "existing_id")
     checked = reqs.join(origins, "origin_id", "left").join(rows, "existing_id", "left")
-    checked = _still_there(checked, gone, "origin_id", "_o_status")
-    checked = _still_there(checked, gone, "existing_id", "_existing_found")
     invalid = F.col("_invalid") | (~F.col("_gave_existing") & F.col("present_date").isNull())
     static_ok = (F.col("_o_status") == "makeup") & ~F.coalesce(F.col("_o_reposto"), F.lit(False)) & (
         ~F.col("_gave_existing") | F.col("_existing_found").isNotNull())

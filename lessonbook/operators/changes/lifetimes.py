@@ -2,8 +2,7 @@
 
 A batch applies all requests of one kind together. To give each request the
 state it met on arrival, it is compared with the ``seq`` at which its target
-was deleted: what is gone by then is not found, and a day freed by a deletion
-can be used again. Each end is one ``min(seq)`` per key, so a busy patient or
+was deleted: what is gone by then is not found. Each end is one ``min(seq)`` per key, so a busy patient or
 record costs one partial row per task.
 """
 
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 from lessonbook.sources.requests import path_long
 
 # Routes whose first path id is a patient, and those whose second is a record of one.
-PATIENT_ROUTES = ["patient_update", "patient_delete", "attendance_create", "evolution_create", "credential_delete"]
-RECORD_ROUTES = {"attendance": ["attendance_update", "attendance_delete"],
-                 "evolution": ["evolution_update", "evolution_delete"]}
+PATIENT_ROUTES = ["patient_update", "patient_delete", "evolution_create", "credential_delete"]
+RECORD_ROUTES = {"evolution": ["evolution_update", "evolution_delete"]}
 
 
 def patient_ends(log: DataFrame, patients: DataFrame) -> DataFrame:

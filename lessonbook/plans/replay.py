@@ -1,15 +1,15 @@
 """Replay the whole request log against every stored table.
 
-Changes are applied one kind at a time, each kind in arrival (seq) order
-within the pass, in an order that respects references: staff first, then
-patients, their attendance, notes and credentials, and patient deletions
-(with their cascade) last. Each pass publishes the tables it changed and the
+Attendance requests of all kinds are applied together, strictly in the order of
+their arrival. Other changes are applied one kind at a time, each kind in arrival
+(seq) order within the pass, in an order that respects references: staff first,
+then patients, their notes and credentials, and patient deletions (with their
+cascade) last. Each pass publishes the tables it changed and the
 next pass reads them back, so lineage never grows beyond one pass and a lost
 executor recomputes at most one pass. Deletions come last, and every request is
 compared with the seq at which its patient or record is deleted: it finds only
-what is there when it arrives, and a day freed by a deletion can be used again.
-An edit that moves a lesson to another day, a settled make-up that a deletion
-reopens and changes of staff still take effect in the order of the passes.
+what is there when it arrives. Changes of staff still take effect in the order of
+the passes.
 
 The result has one outcome per request; reads are labelled ``read`` and
 routes that change nothing ``ignored``. A drop-in request lists the distinct
@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonbook.operators.changes import attendance, credentials, evolutions, lifetimes, patients, users
+from lessonbook.operators.changes import credentials, evolutions, lesson_log, lifetimes, patients, users
 from lessonbook.plans import defaults as d
 from lessonbook.session import run_folder
 from lessonbook.sources.requests import parse_requests
@@ -45,9 +45,8 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
         return publish(spark, frame, "apply_request_log", f"{name}_ends", folder=folder)
 
     gone = ends("patients", lifetimes.patient_ends(log, t.patients))
-    gone_lessons = ends("attendance", lifetimes.record_ends(log, "attendance", t.attendance, gone))
     gone_notes = ends("evolutions", lifetimes.record_ends(log, "evolution", t.evolutions, gone))
-    log = publish(spark, lifetimes.on_arrival(log, gone, {"attendance": gone_lessons, "evolution": gone_notes}),
+    log = publish(spark, lifetimes.on_arrival(log, gone, {"evolution": gone_notes}),
                   "apply_request_log", "requests_on_arrival", folder=folder)
     results: list[DataFrame] = []
     step = 0
@@ -65,15 +64,9 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
     keep("patients", *patients.insert_patients(log, tables["patients"], as_of))
     keep("patients", *patients.update_patients(log, tables["patients"], as_of))
     keep("users", *users.delete_users(log, tables["users"], tables["patients"]))
-    keep("attendance", *attendance.insert_attendance(log, tables["patients"], tables["attendance"], as_of,
-                                                    gone_lessons))
-    keep("attendance", *attendance.update_attendance(log, tables["attendance"], gone_lessons))
-    drop_ins, per_patient = attendance.upsert_drop_ins(log, tables["patients"], tables["attendance"], as_of, gone)
-    summary = per_patient.groupBy("seq").agg(
-        F.array_join(F.array_sort(F.collect_set("outcome")), ",").alias("outcome"))
-    keep("attendance", drop_ins, summary)
-    keep("attendance", *attendance.resolve_makeups(log, tables["attendance"], as_of, gone_lessons))
-    keep("attendance", *attendance.delete_attendance(log, tables["attendance"]))
+    lessons, per_client = lesson_log.replay_lessons(log, tables["patients"], tables["attendance"], gone, as_of)
+    keep("attendance", lessons.table(), per_client.groupBy("seq").agg(
+        F.array_join(F.array_sort(F.collect_set("outcome")), ",").alias("outcome")))
     keep("evolutions", *evolutions.insert_evolutions(log, tables["patients"], tables["users"],
                                                      tables["evolutions"], as_of))
     keep("evolutions", *evolutions.update_evolutions(log, tables["evolutions"], as_of))
