@@ -87,5 +87,6 @@ JOBS = {
     "plan_history": books.plan_history,
     "compact_recorded_presences": streams.compact_recorded_presences,
     "maintain_client_months": streams.maintain_client_months,
+    "land_write_requests": streams.land_write_requests,
     "plan_changes_monthly": books.plan_changes_monthly,
 }
