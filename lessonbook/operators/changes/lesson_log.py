@@ -2,23 +2,19 @@
 
 Whether a request succeeds may depend on any earlier one: an edit frees one day and
 takes another, a deletion reopens a make-up that a later request settles. Requests
-that can touch the same lesson or the same day of a client form a group. Groups are
-independent, so Spark spreads them over its tasks; a task reads each group sorted by
-arrival and holds only the stored lessons that the group's requests can reach.
+that can touch the same lesson or the same day of a client form a group.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lessonbook.functions import body as B
+from lessonbook.operators.changes.arrival import DELETED, KEPT, STORED, apply_in_order
 from lessonbook.operators.changes.attendance import SETTLEMENT_NOTE, notes_or_empty, relink, with_faults
 from lessonbook.operators.changes.common import (
     Change, exists_flag, field, keep_extreme, largest_id, moment, settle_frame,
@@ -63,22 +59,7 @@ def _day(patient: str, date: str) -> Column:
     return F.when(F.col(patient).isNotNull() & F.col(date).isNotNull(), F.xxhash64(F.lit("day"), F.col(patient), F.col(date)))
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the ``links`` (a, b) with ``label``, the smallest node that a chain of links joins it to."""
-    both = settle_frame(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("label"))
-    moved = True
-    while moved:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        # A label is a node too: taking its own label as well halves the way along a chain.
-        own = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
-        step = settle_frame(labels.join(near, "node").join(own, "label").select(
-            "node", F.least("near", "far", "label").alias("label"), (F.least("near", "far") < F.col("label")).alias("moved")))
-        labels, moved = step.drop("moved"), not step.where("moved").isEmpty()
-    return labels
-
-
-class _Lessons:
+class Lessons:
     """The lessons that one group of requests can reach, as the requests change them."""
 
     def __init__(self) -> None:
@@ -159,25 +140,7 @@ class _Lessons:
 
     def result(self) -> list[dict]:
         """The changed lessons as they are now, and the ids of those deleted."""
-        return [{**self.rows[k], "route": "kept"} if kept else {"id": k, "route": "deleted"} for k, kept in self.changed.items()]
-
-
-def apply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Requests with their outcome, and the lessons they changed; the input is sorted by group and arrival."""
-    group, lessons, schema = None, _Lessons(), None
-    for batch in batches:
-        done, schema = [], batch.schema
-        for row in batch.to_pylist():
-            if row["group"] != group:
-                done += lessons.result()
-                group, lessons = row["group"], _Lessons()
-            if row["route"] == "stored":
-                lessons.put(row)
-            else:
-                done.append({"seq": row["seq"], "route": row["route"], "outcome": lessons.apply(row)})
-        yield pa.RecordBatch.from_pylist(done, schema=schema)
-    if schema:
-        yield pa.RecordBatch.from_pylist(lessons.result(), schema=schema)
+        return [{**self.rows[k], "route": KEPT} if kept else {"id": k, "route": DELETED} for k, kept in self.changed.items()]
 
 
 def reachable(requests: DataFrame, attendance: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,7 +169,6 @@ def replay_lessons(log: DataFrame, patients: DataFrame, attendance: DataFrame, g
     links = requests.select(_lesson("lesson").alias("a"), F.when(F.col("route") == "attendance_update", to_day).when(
         F.col("gives_target"), _lesson("target")).otherwise(_day("patient_id", "date")).alias("b")).unionByName(
         rows.select(_lesson("id").alias("a"), F.explode(F.array(_day("patient_id", "date"), _lesson("makeup_origin_id"))).alias("b")))
-    labels = connected(links.dropna())
     stride = (requests.agg(F.max("pos")).first()[0] or 0) + 1
     ends = gone.withColumnRenamed("id", "patient_id")
     known = exists_flag(patients, "id", "known").withColumnRenamed("id", "patient_id")
@@ -214,13 +176,10 @@ def replay_lessons(log: DataFrame, patients: DataFrame, attendance: DataFrame, g
     new_id = (F.lit(largest_id(attendance)) + F.col("seq") * stride + F.col("pos")).alias("id")
     asked = requests.select("*", new_id, moment(as_of).alias("created_at"), F.coalesce(
         _lesson("lesson"), _day("patient_id", "date"), F.col("seq")).alias("node")).join(known, "patient_id", "left")
-    every = asked.unionByName(rows.select("*", F.lit("stored").alias("route"), _lesson("id").alias("node")), allowMissingColumns=True)
-    grouped = every.join(ends, "patient_id", "left").join(labels, "node", "left").select(
-        F.coalesce("label", "node").alias("group"), "seq", "pos", "route", "invalid", "known", "gone_at", "lesson", "target",
-        "gives_target", *ATTENDANCE_OUT, F.lit(None).cast("string").alias("outcome"))
-    done = settle_frame(grouped.repartition("group").sortWithinPartitions("group", "seq", "pos").mapInArrow(
-        apply_in_order, T.StructType([T.StructField(f.name, f.dataType) for f in grouped.schema])))
-    kept, deleted = done.where("route = 'kept'").select(*ATTENDANCE_OUT), done.where("route = 'deleted'").select("id")
+    every = asked.unionByName(rows.select("*", F.lit(STORED).alias("route"), _lesson("id").alias("node")), allowMissingColumns=True)
+    done = apply_in_order(every.join(ends, "patient_id", "left").select(
+        "node", "seq", "pos", "route", "invalid", "known", "gone_at", "lesson", "target", "gives_target", *ATTENDANCE_OUT), links, Lessons)
+    kept, deleted = done.where(F.col("route") == KEPT).select(*ATTENDANCE_OUT), done.where(F.col("route") == DELETED).select("id")
     # Links of stored lessons to deleted ones clear; those changed here are looked at as they are now.
     now = Change(attendance.select(*ATTENDANCE_OUT), kept, kept.select("id").unionByName(deleted)).table()
     unlinked = relink(now, deleted)

@@ -1,15 +1,14 @@
 """Replay the whole request log against every stored table.
 
 Attendance requests of all kinds are applied together, strictly in the order of
-their arrival. Other changes are applied one kind at a time, each kind in arrival
-(seq) order within the pass, in an order that respects references: staff first,
-then patients, their notes and credentials, and patient deletions (with their
-cascade) last. Each pass publishes the tables it changed and the
+their arrival, and so are staff requests. Other changes are applied one kind at a
+time, each kind in arrival (seq) order within the pass, in an order that respects
+references: patients, their notes and credentials, and patient deletions (with
+their cascade) last. Each pass publishes the tables it changed and the
 next pass reads them back, so lineage never grows beyond one pass and a lost
 executor recomputes at most one pass. Deletions come last, and every request is
 compared with the seq at which its patient or record is deleted: it finds only
-what is there when it arrives. Changes of staff still take effect in the order of
-the passes.
+what is there when it arrives. Of several edits of one patient or note the last counts.
 
 The result has one outcome per request; reads are labelled ``read`` and
 routes that change nothing ``ignored``. A drop-in request lists the distinct
@@ -24,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonbook.operators.changes import credentials, evolutions, lesson_log, lifetimes, patients, users
+from lessonbook.operators.changes import credentials, evolutions, lesson_log, lifetimes, patients, staff_log
 from lessonbook.plans import defaults as d
 from lessonbook.session import run_folder
 from lessonbook.sources.requests import parse_requests
@@ -59,11 +58,9 @@ def apply_request_log(spark: SparkSession, location: str, as_of: dt.datetime = d
             results.append(publish(spark, outcome.select("seq", "outcome"), "apply_request_log",
                                    f"{step:02d}_{name}_outcomes", folder=folder))
 
-    keep("users", *users.insert_users(log, tables["users"], as_of))
-    keep("users", *users.update_users(log, tables["users"], as_of))
+    keep("users", *staff_log.replay_staff(log, t.users, t.patients, gone, as_of))
     keep("patients", *patients.insert_patients(log, tables["patients"], as_of))
     keep("patients", *patients.update_patients(log, tables["patients"], as_of))
-    keep("users", *users.delete_users(log, tables["users"], tables["patients"]))
     lessons, per_client = lesson_log.replay_lessons(log, tables["patients"], tables["attendance"], gone, as_of)
     keep("attendance", lessons.table(), per_client.groupBy("seq").agg(
         F.array_join(F.array_sort(F.collect_set("outcome")), ",").alias("outcome")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from lessonbook.operators.changes.lesson_log import connected, replay_lessons
+from lessonbook.operators.changes.arrival import connected
+from lessonbook.operators.changes.lesson_log import replay_lessons
 from tests.builders import requests, table
 
 AS_OF = dt.datetime(2025, 6, 1)

@@ -33,9 +33,10 @@ def test_replay_outcomes(spark, sf_small):
                                                                                "/api/users/professionals"))
     root = spark.sparkContext.getCheckpointDir().rstrip("/").removeprefix("file:")
     folder = max(glob.glob(f"{root}/apply_request_log/*/01_users"), key=os.path.getmtime)
-    users_after_insert = spark.read.parquet(folder)
-    assert users_after_insert.count() == t.users.count() + inserted
-    assert users_after_insert.select(F.countDistinct("id")).first()[0] == users_after_insert.count()
+    staff = spark.read.parquet(folder)
+    removed = len({r.path for r in rows if r.outcome == "deleted" and r.path.startswith("/api/users/professionals/")})
+    assert staff.count() == t.users.count() + inserted - removed
+    assert staff.select(F.countDistinct("id")).first()[0] == staff.count()
 
 
 def _serial(log, patients, lessons):
