@@ -25,10 +25,11 @@ from lessonbook.sources.requests import path_long
 
 def caseloads(log: DataFrame, patients: DataFrame, gone: DataFrame) -> DataFrame:
     """Which instructor each client has ``since`` a seq and ``until`` another (null: to the end of the log)."""
-    edits = valid_requests(log, "update")[0].select("id", "seq", "profissional_id").join(patients.select("id"), "id", "left_semi")
+    valid = settle_frame(valid_requests(log, "create", "update")[0].select("op", "id", "seq", "profissional_id"))
+    edits = valid.where("op = 'update'").drop("op").join(patients.select("id"), "id", "left_semi")
     states = patients.select("id", F.lit(0).cast("bigint").alias("seq"), "profissional_id").unionByName(edits)
-    # Clients that the log creates are edited by none of its requests; they are told apart by the seq that creates them.
-    created = valid_requests(log, "create")[0].select(
+    # None of the requests can name a client that the log creates.
+    created = valid.where("op = 'create'").select(
         "profissional_id", F.col("seq").alias("since"), F.lit(None).cast("bigint").alias("until"))
     following = F.lead("seq").over(Window.partitionBy("id").orderBy("seq"))
     return states.withColumn("next", following).join(gone, "id", "left").select(
