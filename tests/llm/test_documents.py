@@ -7,11 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lessonbook.llm import mixing, packing, pii, quality, simhash, substrings
+from lessonbook.llm import batches, mixing, packing, pii, quality, simhash, substrings
 from lessonbook.llm.graph import connected_components, merge
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -247,3 +248,25 @@ def test_repeated_strings_go_and_all_else_stays(spark, family):
         wanted.append((bytes(np.frombuffer(text, np.uint8)[~gone]), int((edges == 1).sum())))
     found = substrings.remove_repeats(documents(spark, list(enumerate(texts))), 200, family).toPandas().sort_values("doc_id")
     assert [(bytes(k), len(s)) for k, s in zip(found["kept"], found["spans"])] == wanted
+
+
+def test_large_frames_are_worked_through_in_small_ones():
+    keys = np.sort(np.append(np.random.default_rng(4).integers(0, 900, 9_000), [77] * 1_000))
+    frames = [pd.DataFrame({"key": part}) for part in (keys[:9_500], keys[9_500:9_500], keys[9_500:])]
+    found = list(batches.whole_groups(iter(frames), ["key"], 500))
+    assert np.array_equal(np.concatenate([f["key"] for f in found]), keys)
+    assert sum(f["key"].nunique() for f in found) == len(np.unique(keys))
+    assert max(map(len, found)) < 1_000 + 2 * 500
+
+
+def test_repeated_starts_agree_with_counting():
+    draw = np.random.default_rng(5)
+    for length in (1, 3, 6, 7, 8, 20):
+        for _ in range(30):
+            parts = [draw.integers(1, 4, draw.integers(length, 60)) for _ in range(4)]
+            text = np.concatenate([np.append(p, 0) for p in [*parts, parts[0][3:], np.append(parts[1], parts[0])]])
+            strings = [tuple(text[k:k + length]) for k in range(len(text) - length + 1)]
+            whole = np.array([0 not in s for s in strings])
+            counts = Counter(strings)
+            wanted = np.array([counts[s] > 1 for s in strings]) & whole
+            assert np.array_equal(substrings.repeated_starts(text, length)[:len(strings)] & whole, wanted)
