@@ -259,6 +259,18 @@ def test_large_frames_are_worked_through_in_small_ones():
     assert max(map(len, found)) < 1_000 + 2 * 500
 
 
+@pytest.mark.parametrize("operator", [
+    lambda docs: quality.score_quality(docs, docs.select("doc_id", F.lit(None).cast("int").alias("quality"))),
+    simhash.near_duplicate_groups, pii.mask_personal_data, packing.token_pieces])
+def test_python_tasks_get_long_texts_in_small_batches(spark, operator):
+    fresh = spark.newSession()
+    operator(documents(fresh, [(1, "one text"), (2, None)]))
+    texts = fresh.range(0, 2_000, 1, 1).select(F.repeat(F.lit("long "), 2_000).alias("text"))
+    sizes = texts.mapInPandas(lambda frames: (pd.DataFrame({"size": [f["text"].str.len().sum()]}) for f in frames),
+                              "size long").toPandas()["size"]
+    assert sizes.sum() == 2_000 * 10_000 and sizes.max() <= batches.BATCH + 10_000
+
+
 def test_repeated_starts_agree_with_counting():
     draw = np.random.default_rng(5)
     for length in (1, 3, 6, 7, 8, 20):
