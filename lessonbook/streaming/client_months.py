@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessonbook.operators.changes.common import Change
-from lessonbook.operators.changes.stored import apply_change, create_table
+from lessonbook.operators.changes.common import Change, largest_id, settle_frame
+from lessonbook.operators.changes.stored import apply_settled, create_table
 from lessonbook.sources.monthly import read_months, write_months
 from lessonbook.sources.schemas import MONEY_SUM
 from lessonbook.sources.sinks import MONTH
@@ -35,17 +35,19 @@ def create_totals(spark: SparkSession, location: str, store: str, totals: str) -
 
 
 def start_totals(spark: SparkSession, location: str, folders: cs.StreamFolders, store: str, totals: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, last_id: int | None = None) -> StreamingQuery:
     """Follow the outcomes: merge new presences into ``store`` and count their clients' months again.
 
     Other months and other clients keep their rows. Totals are counted from the
     store, not added up, so a repeated micro-batch gives the same ones.
+    ``last_id`` is the largest id of the stored attendance, looked up if not given.
     """
     t = StudioTables(spark, location)
+    newest = largest_id(t.attendance) if last_id is None else last_id
 
     def update(batch: DataFrame, _: int) -> None:
-        fresh = cs.new_presences(batch, t.attendance)
-        months = apply_change(batch.sparkSession, store, Change(t.attendance, fresh))
+        fresh = settle_frame(cs.new_presences(batch, newest))
+        months = apply_settled(batch.sparkSession, store, Change(t.attendance, fresh))
         if not months:
             return
         touched = fresh.select("patient_id", F.trunc("date", "month").alias(MONTH)).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lessonbook.operators.changes.common import Change
+from lessonbook.operators.changes.common import Change, largest_id
 from lessonbook.operators.changes.stored import apply_change
 from lessonbook.sources.tables import StudioTables
 from lessonbook.streaming import checkin_stream as cs
@@ -20,8 +20,9 @@ def start_compaction(spark: SparkSession, location: str, folders: cs.StreamFolde
     its own id, so a micro-batch that is repeated after a fault changes nothing.
     """
     attendance = StudioTables(spark, location).attendance
+    last_id = largest_id(attendance)
 
     def merge(batch: DataFrame, _: int) -> None:
-        apply_change(batch.sparkSession, store, Change(attendance, cs.new_presences(batch, attendance)))
+        apply_change(batch.sparkSession, store, Change(attendance, cs.new_presences(batch, last_id)))
 
     return cs.follow(folders, "compaction", cs.outcome_stream(spark, folders), available_now, merge)
