op5_nearest_neighbours: build one result frame for many buckets

Symptom: ranking candidates took far more CPU than their distances need, almost all of it in Python.
Evidence: for each query and bucket a small pandas frame was built, at about 180 microseconds against about 60 for distances and selection; ordering a query's probes took 1.9 ms per table, most of it in arrays of one or two numbers.
Fix: the rows found in a group of buckets go out as one frame, a query's probes of all tables as one frame, and the probe order is worked out on plain lists; candidates, distances and ties are as before.
Effect: at 0.6 GB of input CPU 453 -> 299 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3542 -> 2118 s, shuffle 5.34 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 66 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 349 -> 274 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -48,19 +48,20 @@ def likely_steps(place: np.ndarray, probes: int) -> np.ndarray:
     hashes = len(place)
     costs = np.concatenate([place ** 2, (1 - place) ** 2])
     order = np.argsort(costs, kind="stable")
-    costs = costs[order]
-    steps, waiting = [np.zeros(hashes, np.int64)], [(costs[0], (0,))]
+    # Plain lists: the loop takes single numbers, which are slow to get from arrays.
+    costs, crossed, ways = costs[order].tolist(), (order % hashes).tolist(), np.where(order < hashes, -1, 1).tolist()
+    steps, waiting = [[0] * hashes], [(costs[0], (0,))]
     while waiting and len(steps) < probes:
         cost, chosen = heapq.heappop(waiting)
-        crossed = order[list(chosen)]
-        if len(set(crossed % hashes)) == len(crossed):
-            steps.append(step := np.zeros(hashes, np.int64))
-            step[crossed % hashes] = np.where(crossed < hashes, -1, 1)
+        if len({crossed[c] for c in chosen}) == len(chosen):
+            steps.append(step := [0] * hashes)
+            for c in chosen:
+                step[crossed[c]] = ways[c]
         last = chosen[-1]
         if last + 1 < 2 * hashes:
             heapq.heappush(waiting, (cost + costs[last + 1], (*chosen, last + 1)))
             heapq.heappush(waiting, (cost - costs[last] + costs[last + 1], (*chosen[:-1], last + 1)))
-    return np.stack(steps)
+    return np.array(steps, np.int64)
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensions: int = 64, tables: int = 6,
@@ -102,11 +103,12 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in filter(len, frames):
             for row, place in enumerate(cells(frame)):
-                for table in range(tables):
-                    home = np.floor(place[table])
-                    near = home.astype(np.int64) + likely_steps(place[table] - home, probes)
-                    one = frame.iloc[[row] * len(near)]
-                    yield one.assign(bucket=(near * known.factors[table]).sum(axis=1), table=table, asks=True)
+                home = np.floor(place)
+                steps = [likely_steps(inside, probes) for inside in place - home]
+                names = [((corner + step) * factor).sum(axis=1) for corner, step, factor in zip(home.astype(np.int64), steps, known.factors)]
+                sizes = [len(some) for some in names]
+                yield frame.iloc[[row] * sum(sizes)].assign(
+                    bucket=np.concatenate(names), table=np.repeat(np.arange(tables), sizes), asks=True)
 
     def rank(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(frames, ["table", "bucket", "part"]):
@@ -129,9 +131,10 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, dimensi
                         # An id counts once, at its nearest vector; where that leaves too few, look further.
                         near = near[np.sort(np.unique(names[near], return_index=True)[1])[:k]]
                         many *= 4
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": names[near], "score": apart[near]}))
+                    found.append((np.full(len(near), query), names[near], apart[near]))
             if found:
-                yield pd.concat(found)
+                # One frame for all: a frame for each query and bucket takes longer than its distances.
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     entry = "vec_id long, vector array<float>, bucket long, table int, asks boolean"
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from itertools import product
 
 import numpy as np
 
@@ -52,6 +53,26 @@ def test_nearest_neighbours_are_exact_distances_with_high_recall(spark):
     assert hits >= 0.9 * 150
 
 
+def test_likely_steps_cross_the_nearest_borders_first():
+    for place in (np.array([0.1, 0.45, 0.8]), np.array([0.5, 0.5, 0.0])):
+        every = [np.array(step) for step in product((-1, 0, 1), repeat=3)]
+        costs = sorted(sum(np.where(step < 0, place, np.where(step > 0, 1 - place, 0)) ** 2) for step in every)
+        steps = neighbours.likely_steps(place, 100)
+        assert len({tuple(step) for step in steps.tolist()}) == 27 and not steps[0].any()
+        found = (np.where(steps < 0, place, np.where(steps > 0, 1 - place, 0)) ** 2).sum(axis=1)
+        assert np.allclose(found, costs) and (neighbours.likely_steps(place, 5) == steps[:5]).all()
+
+
+def test_repeated_and_odd_queries_get_the_same_neighbours(spark):
+    x = vectors()[:60]
+    rows = [(k, x[k].tolist(), 0) for k in range(60)] + [(None, x[0].tolist(), 0)] + ODD
+    once, twice = (neighbours.nearest_neighbours(table, table.where("vec_id is null or vec_id in (0, 7, 901, 903)"), 5, 16)
+                   for table in (spark.createDataFrame(rows, VECTORS), spark.createDataFrame(rows * 2, VECTORS)))
+    found = sorted(map(tuple, once.collect()))
+    assert [(row[0], row[1]) for row in found] == [(query, rank) for query in (0, 7) for rank in range(1, 6)]
+    assert sorted(map(tuple, twice.collect())) == found
+
+
 def test_far_queries_and_small_tables_get_all_their_neighbours(spark):
     x = vectors()
     x[:40] *= 30
